@@ -86,6 +86,11 @@ def game_grids(tagged: DataFrame, types: list[str] | Column, extra_keys: list[st
     return per_game.select(*keys, grid_cells(F.col("entries"), types_col).alias("cells"))
 
 
+def grids_from_sparse(sparse: DataFrame, types: list[str]) -> DataFrame:
+    """Grids from already counted ``(game_id, type, Team_HA, elapsed, n)`` rows."""
+    return per_game_entries(sparse).select("game_id", grid_cells(F.col("entries"), literal_types(types)).alias("cells"))
+
+
 def long_counts(grids: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     keys = (extra_keys or []) + ["game_id"]
     return grids.select(*keys, F.inline("cells")).select(

@@ -16,7 +16,8 @@ from touchline.functions.probability import normal_cdf
 CLASSES = [-1, 0, 1]  # loss, draw, win of the home side
 
 
-def class_probabilities(m: Column, d1: Column, d2: Column, s: Column = F.lit(1.0)) -> list[Column]:
+def class_probabilities(m: Column, d1: Column, d2: Column, s: Column | None = None) -> list[Column]:
+    s = F.lit(1.0) if s is None else s
     loss = normal_cdf((d1 - m) / s)
     win = F.lit(1.0) - normal_cdf((d2 - m) / s)
     draw = F.lit(1.0) - loss - win

@@ -137,3 +137,28 @@ def feed_vs_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return j.select("game_id", "incident_id", status.alias("status")).filter(F.col("status").isNotNull())
 
 
+
+
+# Reference SQL (DuckDB, over views named after the source tables) for the feed jobs.
+UPSERT_INCIDENT_FEED_SQL = """
+  SELECT game_id, incident_id, event_key, team_api_id, event_at, payload, feed_seq AS last_seq
+  FROM (SELECT * FROM incident_feed WHERE incident_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY game_id, incident_id ORDER BY feed_seq DESC) = 1)
+  WHERE action <> 'void'"""
+
+LIVE_EVENT_WINDOWS_SQL = f"""
+  SELECT game_id, event_key, time_bucket(INTERVAL 15 MINUTE, event_at) AS window_start, count(*) AS incidents
+  FROM ({UPSERT_INCIDENT_FEED_SQL}) WHERE event_at IS NOT NULL GROUP BY ALL"""
+
+LATE_FEED_REPORT_SQL = """
+  WITH f AS (SELECT *, date_diff('microsecond', event_at, received_at) AS us FROM incident_feed),
+  rep AS (SELECT game_id, sum(n - 1) AS repeats FROM (
+            SELECT game_id, incident_id, payload, count(*) AS n FROM incident_feed
+            WHERE action = 'new' AND incident_id IS NOT NULL GROUP BY ALL) GROUP BY game_id)
+  SELECT f.game_id, count(*) AS messages,
+         count(*) FILTER (WHERE us > 300000000) AS late_messages,
+         count(*) FILTER (WHERE us > 21600000000) AS very_late_messages,
+         CAST(coalesce(any_value(rep.repeats), 0) AS BIGINT) AS repeats,
+         count(*) FILTER (WHERE event_at IS NULL) AS null_event_at,
+         CAST(floor(max(us) / 1000000) AS BIGINT) AS max_lateness_s
+  FROM f LEFT JOIN rep USING (game_id) GROUP BY f.game_id"""

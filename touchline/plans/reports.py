@@ -80,3 +80,23 @@ def approx_distinct_players(spark: SparkSession, data_dir: str, rsd: float = 0.0
         F.count_if(F.col("pos") == 0).alias("matches"),
         F.approx_count_distinct("player", rsd).alias("distinct_players"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the source tables) for the checks above.
+MATCH_RECORD_VALIDATION_SQL = """
+  WITH r AS (SELECT *, CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                         THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS ts FROM match_records)
+  SELECT DISTINCT id, problem FROM (
+    SELECT id, 'bad_date' AS problem FROM r WHERE ts IS NULL
+    UNION ALL SELECT id, 'missing_score' FROM r WHERE home_team_goal IS NULL OR away_team_goal IS NULL
+    UNION ALL SELECT id, 'same_teams' FROM r WHERE home_team_api_id = away_team_api_id
+    UNION ALL SELECT id, 'repeated_row' FROM r GROUP BY id HAVING count(*) > 1
+    UNION ALL SELECT id, 'empty_slot' FROM r WHERE """ + " OR ".join(f"{c} IS NULL" for c in PLAYER_SLOTS) + """)"""
+
+OUTCOME_DISTRIBUTION_SQL = """
+  SELECT league_id, season,
+         count(*) FILTER (WHERE home_team_goal > away_team_goal) AS home_wins,
+         count(*) FILTER (WHERE home_team_goal = away_team_goal) AS draws,
+         count(*) FILTER (WHERE home_team_goal < away_team_goal) AS away_wins,
+         count(*) FILTER (WHERE home_team_goal IS NULL OR away_team_goal IS NULL) AS no_score
+  FROM (SELECT DISTINCT * FROM match_records) GROUP BY ALL"""

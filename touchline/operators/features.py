@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import timeline as tl
 from touchline.schemas import MINUTES
 
 
@@ -13,6 +14,22 @@ def outcome_label(home_goals: Column, away_goals: Column) -> Column:
     return F.when(home_goals > away_goals, F.lit(1)).when(home_goals == away_goals, F.lit(0)).otherwise(F.lit(-1)).cast("int")
 
 
+def assemble_from_entries(entries: DataFrame, types: list[str], strength: DataFrame, matches: DataFrame) -> DataFrame:
+    """Like :func:`assemble`, but joins the sparse per-game entries and builds the count map last.
+
+    The joins then move a few dozen sparse counts per game instead of a 1,440-entry map.
+    """
+    outcomes = matches.select(
+        F.col("id").alias("game_id"), outcome_label(F.col("home_team_goal"), F.col("away_team_goal")).alias("Outcome")
+    )
+    joined = entries.join(strength, "game_id", "left").join(outcomes, "game_id", "left")
+    cells = tl.grid_cells(F.col("entries"), tl.literal_types(types))
+    return joined.select(
+        "game_id", tl.cells_to_map(cells).alias("counts"), "home_team_strength", "away_team_strength",
+        F.lit(1).cast("long").alias("intercept"), "Outcome",
+    )
+
+
 def assemble(wide: DataFrame, strength: DataFrame, matches: DataFrame) -> DataFrame:
     """Counts, side strengths, intercept and outcome, one row per game of the count grid.
 
@@ -37,21 +54,27 @@ def name_minute(name: Column) -> Column:
     return F.element_at(F.split(name, "_"), -1).cast("int")
 
 
-def sorted_count_names(counts: Column) -> Column:
-    """Map keys ordered by minute and then by name (the exported column order)."""
-    keys = F.map_keys(counts)
-    pairs = F.transform(keys, lambda k: F.struct(name_minute(k).alias("m"), k.alias("k")))
-    return F.transform(F.array_sort(pairs), lambda p: p["k"])
+def ordered_entries(counts: Column) -> Column:
+    """Map entries as ``(m, k, v)`` structs sorted by minute and then by name (the export order).
+
+    One native sort of the entry array replaces per-name map lookups, which scan the map.
+    """
+    entries = F.transform(F.map_entries(counts), lambda e: F.struct(name_minute(e["key"]).alias("m"), e["key"].alias("k"), e["value"].alias("v")))
+    return F.array_sort(entries)
+
+
+def lexical_values(counts: Column) -> Column:
+    """The map's values ordered by key text (entries sort natively as (key, value) structs)."""
+    return F.transform(F.array_sort(F.map_entries(counts)), lambda e: e["value"])
 
 
 def features_at_minute(features: DataFrame, minutes: int = MINUTES) -> DataFrame:
     """One row per game and minute k: counts up to minute k (by minute, then name), strengths and intercept."""
-    names = sorted_count_names(F.col("counts"))
     base = features.select(
         "game_id", "Outcome", "home_team_strength", "away_team_strength", "intercept",
-        F.transform(names, lambda k: F.struct(name_minute(k).alias("m"), F.col("counts")[k].cast("double").alias("v"))).alias("ordered"),
+        ordered_entries(F.col("counts")).alias("ordered"),
     )
     with_minute = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(minutes))).alias("minute"))
     statics = F.array(F.col("home_team_strength").cast("double"), F.col("away_team_strength").cast("double"), F.col("intercept").cast("double"))
-    upto = F.transform(F.filter(F.col("ordered"), lambda o: o["m"] <= F.col("minute")), lambda o: o["v"])
+    upto = F.transform(F.filter(F.col("ordered"), lambda o: o["m"] <= F.col("minute")), lambda o: o["v"].cast("double"))
     return with_minute.select("game_id", F.col("minute").cast("int"), F.concat(upto, statics).alias("features"), "Outcome")

@@ -34,9 +34,9 @@ def features_of(matches: DataFrame, ratings: DataFrame, incidents: DataFrame | N
     tagged = inc.tagged_incidents(incidents, matches).persist()
     if types is None:
         types = tl.observed_types(tagged)
-    wide = tl.wide_counts(tl.game_grids(tagged, types))
+    entries = tl.per_game_entries(tl.sparse_minute_counts(tagged))
     strength = st.team_strength(st.asof_latest_rating(matches, ratings))
-    return ft.assemble(wide, strength, matches), types
+    return ft.assemble_from_entries(entries, types, strength, matches), types
 
 
 def league_inputs(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE):
@@ -77,13 +77,44 @@ def model_input(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE
 
 
 def wide_layout(features: DataFrame, names: list[str]) -> DataFrame:
-    """The exported wide layout: game_id, one column per count name, strengths, intercept, Outcome."""
-    return features.select(
-        "game_id", *[F.col("counts")[n].alias(n) for n in names],
+    """The exported wide layout: game_id, one column per count name, strengths, intercept, Outcome.
+
+    Every row's map holds the same names, so values sorted by key text are read by position.
+    """
+    position = {n: i for i, n in enumerate(sorted(names))}
+    vals = ft.lexical_values(F.col("counts"))
+    return features.withColumn("_vals", vals).select(
+        "game_id", *[F.col("_vals")[position[n]].alias(n) for n in names],
         "home_team_strength", "away_team_strength", "intercept", F.col("Outcome").cast("int"),
     )
 
 
+def _csv_text(c):
+    return F.coalesce(c.cast("string"), F.lit(""))
+
+
+def write_wide_csv(features: DataFrame, names: list[str], path: str) -> None:
+    """Write the wide layout as one header CSV file.
+
+    Each row becomes one text line built natively from its entries sorted by minute and name
+    (every row holds the same names, matching the header), so 1,445 columns cost one sort.  The file is the hand-off for
+    analysts: one row per match of one league, a bounded table, so a single part file is
+    written; the Parquet table is the scalable copy.  Values are integers and doubles, which
+    need no quoting.
+    """
+    spark = features.sparkSession
+    counts = F.array_join(F.transform(ft.ordered_entries(F.col("counts")), lambda e: e["v"].cast("string")), ",", "")
+    line = F.concat_ws(
+        ",", _csv_text(F.col("game_id")), counts,
+        *[_csv_text(F.col(c)) for c in ("home_team_strength", "away_team_strength", "intercept", "Outcome")],
+    )
+    header = ",".join(["game_id", *names, "home_team_strength", "away_team_strength", "intercept", "Outcome"])
+    head = spark.createDataFrame([(0, header)], "part int, value string")
+    body = features.select(F.lit(1).alias("part"), "game_id", line.alias("value"))
+    lines = head.select("part", F.lit(None).cast("long").alias("game_id"), "value").unionByName(body)
+    lines.repartition(1).sortWithinPartitions("part", "game_id").select("value").write.text(path)
+
+
 def model_input_table_to(spark: SparkSession, data_dir: str, out_dir: str, league: int = DEFAULT_LEAGUE) -> dict:
     """End-to-end feature build; writes incidents, the feature table, its wide CSV and the scaler."""
     extract_incidents_to(spark, data_dir, f"{out_dir}/incidents", league)
@@ -92,9 +123,7 @@ def model_input_table_to(spark: SparkSession, data_dir: str, out_dir: str, leagu
     table.write.parquet(f"{out_dir}/features")
     stored = spark.read.parquet(f"{out_dir}/features")
     names = tl.count_names(_stored_types(stored))
-    # The CSV is the hand-off file for analysts: one row per match of one league, so a single
-    # part file is written (a bounded table; the Parquet table above is the scalable copy).
-    wide_layout(stored, names).coalesce(1).write.option("header", True).option("escape", '"').csv(f"{out_dir}/features_csv")
+    write_wide_csv(stored, names, f"{out_dir}/features_csv")
     if scaler is not None:
         scaler.write.parquet(f"{out_dir}/scaler")
     return {"features": f"{out_dir}/features", "csv": f"{out_dir}/features_csv", "scaler": f"{out_dir}/scaler"}

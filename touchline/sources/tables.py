@@ -28,9 +28,13 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
     """One row per match id.
 
     Repeated match sheets are identical copies, so keeping one row per ``id`` equals a full
-    ``distinct`` while hashing a single key instead of every column.
+    ``distinct`` while hashing a single key instead of every column.  The rows are first
+    hash-partitioned by ``id`` into ``spark.sql.shuffle.partitions`` parts: the de-duplication
+    reuses that exchange, and the CPU-heavy XML parsing that follows keeps that many tasks
+    instead of the one or two that byte-size coalescing would leave for a small sheet table.
     """
-    return matches.dropDuplicates(["id"])
+    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return matches.repartition(parts, "id").dropDuplicates(["id"])
 
 
 def read_matches(spark: SparkSession, data_dir: str, league: int | None = None, columns: list[str] | None = None) -> DataFrame:

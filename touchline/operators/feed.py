@@ -57,7 +57,7 @@ def payload_problems(messages: DataFrame, excerpt_chars: int = 100) -> DataFrame
     parsed = live.withColumn("v", F.from_xml(F.col("payload"), schema, shred.XML_OPTIONS))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.col(f"v.{shred.CORRUPT}").isNotNull(), F.lit("malformed"))
+        .when(F.col(f"v.{shred.CORRUPT}").isNotNull() | root_name(F.col("payload")).isNull(), F.lit("malformed"))
         .when(F.coalesce(root_name(F.col("payload")), F.lit("")) != "value", F.lit("wrong_root"))
     )
     return parsed.select("feed_seq", "game_id", reason.alias("reason"), F.substring("payload", 1, excerpt_chars).alias("excerpt")).filter(

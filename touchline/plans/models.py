@@ -27,12 +27,12 @@ from touchline.operators import features as ft
 from touchline.operators import probit as pb
 from touchline.operators import scoring as sc
 from touchline.operators import splits as sp
-from touchline.plans.evaluation import REPORT_MINUTES, modelled_games, write_predictions
+from touchline.plans.evaluation import REPORT_MINUTES, write_predictions
 from touchline.plans.features import _stored_types, league_inputs, features_of, model_input
 from touchline.operators import timeline as tl
 from touchline.schemas import MINUTES, SIDES
-from touchline.session import new_run_dir
-from touchline.sources.tables import DEFAULT_LEAGUE
+from touchline.session import new_run_dir, ship_package
+from touchline.sources.tables import DEFAULT_LEAGUE, read_matches
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,8 @@ def minute_names(names: list[str], series: int, k: int) -> list[str]:
 def _objective(design: DataFrame, folds: int, minutes: int, p: int, mask: np.ndarray, terms):
     """A function theta -> (sum of per-row terms, gradient) evaluated by one Spark pass."""
     spark = design.sparkSession
+    ship_package(spark)
+    n_parts = design.rdd.getNumPartitions()
 
     def evaluate(theta: np.ndarray, second_order: bool = False) -> np.ndarray:
         bc = spark.sparkContext.broadcast(theta)
@@ -84,13 +86,31 @@ def _objective(design: DataFrame, folds: int, minutes: int, p: int, mask: np.nda
             yield pd.DataFrame({"v": [vec]})
 
         parts = design.mapInPandas(per_partition, "v array<double>")
-        total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"]
+        if n_parts <= 16:
+            # Few partials: add them on the driver and save the aggregation stage.
+            vecs = [np.asarray(r["v"]) for r in parts.collect()]
+            total = np.sum(vecs, axis=0) if vecs else None
+        else:
+            row = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"]
+            total = None if row is None else row.toArray()
         bc.destroy()
-        return np.zeros(theta.size + 1) if total is None else total.toArray()
+        return np.zeros(theta.size + 1) if total is None else total
 
     return evaluate
 
 
+def _sized(design: DataFrame, rows_per_partition: int = 20000) -> DataFrame:
+    """Persist the design rows in partitions of about ``rows_per_partition`` rows.
+
+    Every objective evaluation is one pass over these partitions, so their count sets the
+    per-pass task overhead; large inputs keep proportionally many partitions.
+    """
+    n = design.count()
+    parts = max(1, min(design.rdd.getNumPartitions(), -(-n // rows_per_partition)))
+    sized = design.repartition(parts) if parts > design.rdd.getNumPartitions() else design.coalesce(parts)
+    return sized.persist()
+
+
 def fit_ordered_probit(design: DataFrame, folds: int, series: int, minutes: int = MINUTES, prior_var: float = PRIOR_VAR,
                        cutoff_sd: float = CUTOFF_SD, rho: float = pb.RHO, max_iter: int = 30):
     """MAP coefficients and diagonal-Laplace deviations of ordered-probit models per fold and minute.
@@ -98,7 +118,7 @@ def fit_ordered_probit(design: DataFrame, folds: int, series: int, minutes: int
     ``design`` has ``x`` (design vector), ``y`` (-1, 0, 1) and ``w`` (training weight per fold).
     Returns ``(beta, d1, d2, sd_beta, sd_d1, sd_d2)``, arrays shaped (folds, minutes, ...).
     """
-    design = design.select("x", "y", "w").persist()
+    design = _sized(design.select("x", "y", "w"))
     p = series * minutes + 3
     mask = pb.minute_masks(series, minutes)
     evaluate = _objective(design, folds, minutes, p, mask, pb.partition_terms)
@@ -136,7 +156,7 @@ def fit_ordered_probit(design: DataFrame, folds: int, series: int, minutes: int
 
 def fit_linear_svm(design: DataFrame, folds: int, series: int, minutes: int = MINUTES, l2: float = 1.0, max_iter: int = 30):
     """Three one-against-rest squared-hinge linear classifiers per fold and minute."""
-    design = design.select("x", "y", "w").persist()
+    design = _sized(design.select("x", "y", "w"))
     p = series * minutes + 3
     mask = pb.minute_masks(series, minutes)
 
@@ -244,9 +264,9 @@ def league_design(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAG
     return rows.persist(), design_names(types), len(types) * len(SIDES)
 
 
-def _holdout_fit(spark, data_dir, league, work_dir, chunk: int = 30, max_iter: int = 30):
+def _holdout_fit(spark, data_dir, league, work_dir, chunk: int = 30, max_iter: int = 30, design=None):
     """Fit the hold-out minute models in chunks of minutes, skipping chunks already stored."""
-    rows, names, series = league_design(spark, data_dir, league)
+    rows, names, series = design or league_design(spark, data_dir, league)
     train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
     done = [k for k in range(1, MINUTES + 1) if _exists(spark, f"{work_dir}/models/minute={k}")]
     if len(done) < MINUTES:
@@ -263,6 +283,7 @@ def _holdout_fit(spark, data_dir, league, work_dir, chunk: int = 30, max_iter: i
 
 def write_draws(models: DataFrame, path: str, draws: int = 200, seed: int = 7) -> None:
     """Posterior draws per minute from the Laplace approximation, generated on the executors."""
+    ship_package(models.sparkSession)
     def gen(batches):
         for pdf in batches:
             for r in pdf.itertuples(index=False):
@@ -290,10 +311,10 @@ def fit_minute_models(spark: SparkSession, data_dir: str, league: int = DEFAULT_
     return fit_minute_models_to(spark, data_dir, new_run_dir(spark, "minute_models"), league)
 
 
-def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
     """Prediction run: stored minute models forecast every test game and minute."""
     work = new_run_dir(spark, "forecast")
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work)
+    rows, names, series, models = _holdout_fit(spark, data_dir, league, work, design=design)
     test = rows.filter(F.col("role") == "test").withColumn("fold", F.lit("all"))
     preds = forecast(test, models, series).drop("fold")
     return write_predictions(preds, f"{work}/predictions")
@@ -309,9 +330,9 @@ def _minute_models_from_svm(weights: np.ndarray, series: int) -> list[tuple]:
     return rows
 
 
-def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
     """Per-minute ordered probit GLM (ridge-stabilised, no minute correlation), train -> test."""
-    rows, names, series = league_design(spark, data_dir, league)
+    rows, names, series = design or league_design(spark, data_dir, league)
     train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
     fit = fit_ordered_probit(train, 1, series, prior_var=10.0, cutoff_sd=10.0, rho=0.0)
     models = spark.createDataFrame(model_rows(["all"], fit, series), MODEL_SCHEMA)
@@ -319,9 +340,9 @@ def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAUL
     return forecast(test, models, series, with_uncertainty=False).drop("fold")
 
 
-def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
     """Per-minute one-against-rest linear SVMs (squared hinge); the largest margin decides."""
-    rows, names, series = league_design(spark, data_dir, league)
+    rows, names, series = design or league_design(spark, data_dir, league)
     train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
     weights = fit_linear_svm(train, 1, series)
     models = spark.createDataFrame(_minute_models_from_svm(weights, series), "minute int, w_loss array<double>, w_draw array<double>, w_win array<double>")
@@ -334,21 +355,21 @@ def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAUL
 
 
 def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, seed: int = 11,
-                           parallelism: int = 8) -> DataFrame:
+                           parallelism: int = 16, design=None) -> DataFrame:
     """Per-minute random forests tuned on a grid by a validation split inside the training games."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    rows, names, series = league_design(spark, data_dir, league)
+    rows, names, series = design or league_design(spark, data_dir, league)
     base = rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label"))
 
     def one_minute(k: int) -> DataFrame:
         xk = F.concat(F.slice("x", 1, k * series), F.slice("x", -3, 3))
         df = base.select("game_id", "role", "y", "label", array_to_vector(xk).alias("features"))
         train, test = df.filter(F.col("role") == "train"), df.filter(F.col("role") == "test")
-        rf = RandomForestClassifier(seed=seed)
-        grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [3, 6]).build()
+        rf = RandomForestClassifier(seed=seed, numTrees=30)
+        grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 6]).build()
         tvs = TrainValidationSplit(estimator=rf, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
                                    evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))
         model = tvs.fit(train).bestModel
@@ -357,7 +378,7 @@ def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEF
         return out.select(
             "game_id", F.lit(k).alias("minute"), F.col("y").alias("true_outcome"),
             (F.col("prediction") - 1).cast("int").alias("predicted_outcome"),
-            p[0].alias("prob_loss"), p[1].alias("prob_draw"), p[2].alias("prob_win"),
+            *[F.coalesce(F.get(p, i), F.lit(0.0)).alias(n) for i, n in enumerate(["prob_loss", "prob_draw", "prob_win"])],
         )
 
     run = new_run_dir(spark, "random_forest")
@@ -369,11 +390,12 @@ def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEF
 
 def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Sensitivity, specificity and the paper's F1 of the minute models and the three baselines."""
+    design = league_design(spark, data_dir, league)
     sets = {
-        "bayes": forecast_matches(spark, data_dir, league),
-        "probit_glm": probit_glm_baseline(spark, data_dir, league),
-        "linear_svm": linear_svm_baseline(spark, data_dir, league),
-        "random_forest": random_forest_baseline(spark, data_dir, league),
+        "bayes": forecast_matches(spark, data_dir, league, design=design),
+        "probit_glm": probit_glm_baseline(spark, data_dir, league, design=design),
+        "linear_svm": linear_svm_baseline(spark, data_dir, league, design=design),
+        "random_forest": random_forest_baseline(spark, data_dir, league, design=design),
     }
     union = None
     for name, df in sets.items():
@@ -386,7 +408,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAUL
 
 # ---------------------------------------------------------------- cross-validation
 
-def _fold_fit(spark, design: DataFrame, folds: list[str], series: int, work_dir: str, chunk: int = 8) -> DataFrame:
+def _fold_fit(spark, design: DataFrame, folds: list[str], series: int, work_dir: str, chunk: int = 32) -> DataFrame:
     """Fit every fold's minute models (folds in chunks), skipping folds already stored."""
     for start in range(0, len(folds), chunk):
         names = folds[start:start + chunk]
@@ -409,7 +431,8 @@ def leave_one_team_out_evaluation(spark: SparkSession, data_dir: str, league: in
     """Per team: minute models refitted without its games forecast its games; Brier per minute."""
     work = new_run_dir(spark, "leave_one_team_out")
     rows, names, series = league_design(spark, data_dir, league)
-    games = modelled_games(spark, data_dir, league, ["home_team_api_id", "away_team_api_id"])
+    teams = read_matches(spark, data_dir, league=league, columns=["home_team_api_id", "away_team_api_id"])
+    games = rows.select("game_id").join(teams.withColumnRenamed("id", "game_id"), "game_id")
     folds = sp.leave_one_team_out_folds(games).withColumn("fold", F.col("fold").cast("string"))
     design = folds.join(rows.drop("role"), "game_id").persist()
     fold_names = sorted(r[0] for r in folds.select("fold").distinct().collect())

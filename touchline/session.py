@@ -61,3 +61,27 @@ def ensure_local_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``touchline`` package importable in executor Python workers (once per session).
+
+    Jobs that run Python inside tasks (``mapInPandas``) need the package on every executor; it is
+    zipped on the driver and distributed with ``addPyFile``, as for any local package.
+    """
+    if spark.conf.get("touchline.package.shipped", "false") == "true":
+        return
+    import tempfile
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="touchline-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("touchline", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("touchline.package.shipped", "true")

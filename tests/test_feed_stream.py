@@ -93,3 +93,27 @@ def test_voids_and_amendments(spark, tmp_path):
     assert cur[100].last_seq == 2 and cur[101].team_api_id == 20
     report = fd.lateness_report(df).first()
     assert (report.messages, report.repeats, report.null_event_at, report.max_lateness_s) == (7, 1, 7, None)
+
+
+def _payload_reason(action, payload):
+    import xml.etree.ElementTree as ET
+
+    if action == "void":
+        return None
+    if payload is None:
+        return "null_payload"
+    try:
+        root = ET.fromstring(payload)
+    except ET.ParseError:
+        return "malformed"
+    return None if root.tag == "value" else "wrong_root"
+
+
+def test_payload_quarantine_matches_brute_force(spark, odd_dir):
+    feed = read_feed(spark, odd_dir)
+    expected = sorted(
+        (r.feed_seq, r.game_id, reason, None if r.payload is None else r.payload[:100])
+        for r in feed.collect()
+        if (reason := _payload_reason(r.action, r.payload)) is not None
+    )
+    assert _rows(fd.payload_problems(feed)) == expected

@@ -10,9 +10,9 @@ from touchline.functions.probability import normal_cdf
 from touchline.operators import feed as fd
 from touchline.operators import incidents as inc
 from touchline.operators import scoring as sc
+from touchline.operators import shred
 from touchline.operators import strength as st
 from touchline.operators import timeline as tl
-from touchline.plans.extraction import league_incidents
 from touchline.plans.strength import RATING_COLUMNS
 from touchline.schemas import PLAYER_SLOTS
 from touchline.session import new_run_dir
@@ -121,10 +121,11 @@ def feed_vs_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """(game, incident) pairs only in the feed, only in the sheets, or under different event keys."""
     feed = read_feed(spark, data_dir)
     current = fd.current_incidents(fd.latest_per_incident(feed)).select("game_id", "incident_id", "event_key")
-    fed_games = feed.select("game_id").distinct()
+    fed_games = feed.select(F.col("game_id").alias("id")).distinct()
+    # Keep only sheets of games in the feed before any XML is parsed.
+    sheets = read_matches(spark, data_dir).join(fed_games, "id", "left_semi")
     sheet = (
-        league_incidents(spark, data_dir, league=None)
-        .join(fed_games, "game_id", "left_semi")
+        shred.explode_incidents(shred.shred_matches(sheets))
         .groupBy("game_id", F.col("id").alias("incident_id"))
         .agg(F.collect_set("type").alias("types"))
     )
@@ -139,7 +140,7 @@ def feed_vs_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 
-# Reference SQL (DuckDB, over views named after the source tables) for the feed jobs.
+# Expected-result SQL (DuckDB, over views named after the source tables) for the feed jobs.
 UPSERT_INCIDENT_FEED_SQL = """
   SELECT game_id, incident_id, event_key, team_api_id, event_at, payload, feed_seq AS last_seq
   FROM (SELECT * FROM incident_feed WHERE incident_id IS NOT NULL

@@ -82,7 +82,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str, rsd: float = 0.0
     )
 
 
-# Reference SQL (DuckDB, over views named after the source tables) for the checks above.
+# Expected-result SQL (DuckDB, over views named after the source tables) for the checks above.
 MATCH_RECORD_VALIDATION_SQL = """
   WITH r AS (SELECT *, CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
                          THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS ts FROM match_records)

@@ -98,7 +98,7 @@ def rating_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.unionByName(conflicts)
 
 
-# Reference SQL (DuckDB, over views named after the source tables) stating what the rating jobs
+# Expected-result SQL (DuckDB, over views named after the source tables) stating what the rating jobs
 # return; the tests compare each job with it.
 _STRICT_DATE = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "

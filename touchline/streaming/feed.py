@@ -2,9 +2,10 @@
 
 One micro-batch loop serves every live view:
 
-* the batch's deciding message per incident is appended to a change log (merge on read: the
-  current table is the highest ``feed_seq`` per incident across the log, so a replayed batch
-  after a restart changes nothing and any batching gives the same table);
+* the batch's deciding message per incident is appended to a change log partitioned by hashed
+  game id (merge on read: the current table is the highest ``feed_seq`` per incident across
+  the log, so a replayed batch after a restart changes nothing and any batching gives the same
+  table; a batch re-reads only the log buckets of the games it touched);
 * per-game message statistics are appended with the batch id (a replay writes identical rows,
   which the reader de-duplicates);
 * every registered per-game view is recomputed for the games the batch touched only, from
@@ -40,6 +41,13 @@ def feed_source(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+LOG_BUCKETS = 64  # change-log partitions by hashed game id, so a batch re-reads only its games' buckets
+
+
+def game_bucket(col: str = "game_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
@@ -80,12 +88,18 @@ def _process(work_dir: str, views: dict[str, View]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        _write(fd.latest_per_incident(batch).withColumn("batch_id", F.lit(batch_id)), changes_path(work_dir))
+        winners = fd.latest_per_incident(batch).withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", game_bucket())
+        winners.write.mode("append").partitionBy("bucket").parquet(changes_path(work_dir))
         stats = batch.groupBy("game_id").agg(F.count(F.lit(1)).alias("messages"), F.max("received_at").alias("last_received"))
         _write(stats.withColumn("batch_id", F.lit(batch_id)), f"{work_dir}/stats")
         if views:
-            touched = batch.select("game_id").distinct()
-            log = spark.read.parquet(changes_path(work_dir)).join(touched, "game_id", "left_semi")
+            touched = batch.select("game_id").distinct().persist()
+            buckets = [r[0] for r in touched.select(game_bucket().alias("b")).distinct().collect()]
+            log = (
+                spark.read.parquet(changes_path(work_dir))
+                .filter(F.col("bucket").isin(buckets))
+                .join(touched, "game_id", "left_semi")
+            )
             current = fd.current_incidents(fd.latest_per_incident(log)).persist()
             for name, view in views.items():
                 per_game = view(current)
@@ -97,6 +111,7 @@ def _process(work_dir: str, views: dict[str, View]):
                 )
                 _write(rows, f"{work_dir}/views/{name}")
             current.unpersist()
+            touched.unpersist()
         batch.unpersist()
 
     return handle

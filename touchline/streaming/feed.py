@@ -89,7 +89,8 @@ def _process(work_dir: str, views: dict[str, View]):
         spark = batch.sparkSession
         batch = batch.persist()
         winners = fd.latest_per_incident(batch).withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", game_bucket())
-        winners.write.mode("append").partitionBy("bucket").parquet(changes_path(work_dir))
+        # One file per bucket and batch: the log stays a few files per bucket, not tasks x buckets.
+        winners.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(changes_path(work_dir))
         stats = batch.groupBy("game_id").agg(F.count(F.lit(1)).alias("messages"), F.max("received_at").alias("last_received"))
         _write(stats.withColumn("batch_id", F.lit(batch_id)), f"{work_dir}/stats")
         if views:

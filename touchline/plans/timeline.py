@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators import incidents as inc
 from touchline.operators import timeline as tl
-from touchline.plans.extraction import league_incidents
+from touchline.operators import shred
+from touchline.schemas import EVENT_KEYS
 from touchline.session import new_run_dir
 from touchline.sources.tables import DEFAULT_LEAGUE, read_matches
 
@@ -18,20 +19,26 @@ log = logging.getLogger(__name__)
 TEAM_COLUMNS = ["home_team_api_id", "away_team_api_id"]
 
 
+def _sheets_and_incidents(spark: SparkSession, data_dir: str, league: int | None, extra: list[str] | None = None):
+    """One read of the distinct sheets serving both the XML shredding and the team lookup."""
+    sheets = read_matches(spark, data_dir, league=league, columns=EVENT_KEYS + TEAM_COLUMNS + (extra or []))
+    return sheets, shred.explode_incidents(shred.shred_matches(sheets))
+
+
 def league_tagged(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Cleaned incidents of the league tagged Home/Away (one join with the league's match teams)."""
-    matches = read_matches(spark, data_dir, league=league, columns=TEAM_COLUMNS)
-    return inc.tagged_incidents(league_incidents(spark, data_dir, league), matches)
+    sheets, raw = _sheets_and_incidents(spark, data_dir, league)
+    return inc.tagged_incidents(raw, sheets)
 
 
 def clean_incidents(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Valid, relabelled and re-attributed incidents of the league, minutes clipped to 1..90."""
-    raw = league_incidents(spark, data_dir, league)
+    sheets, raw = _sheets_and_incidents(spark, data_dir, league)
+    raw = raw.persist()
     left_out = inc.null_minute_rows(raw).count()
     if left_out:
         log.warning("clean_incidents: %d incidents left out for a missing minute", left_out)
-    matches = read_matches(spark, data_dir, league=league, columns=TEAM_COLUMNS)
-    return inc.clean_incidents(raw, matches)
+    return inc.clean_incidents(raw, sheets)
 
 
 def league_grids(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
@@ -51,8 +58,7 @@ def wide_event_counts(spark: SparkSession, data_dir: str, league: int = DEFAULT_
 
 def all_league_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged incidents of every league with its ``league_id``; each match carries its own teams."""
-    matches = read_matches(spark, data_dir, columns=["league_id"] + TEAM_COLUMNS)
-    raw = league_incidents(spark, data_dir, league=None)
+    matches, raw = _sheets_and_incidents(spark, data_dir, None, ["league_id"])
     cleaned = inc.clean_with_teams(raw, matches.drop("league_id"))
     leagues = matches.select(F.col("id").alias("_lg_id"), "league_id")
     tagged = inc.tag_sides(cleaned).select("game_id", "type", "team", "elapsed", "Team_HA")

@@ -59,7 +59,9 @@ def brier_by_minute(spark: SparkSession, data_dir: str, league: int = DEFAULT_LE
 
 
 def write_predictions(preds: DataFrame, path: str) -> DataFrame:
-    preds.write.partitionBy("minute").parquet(path)
+    """Store predictions partitioned by minute, one task (and file) per minute: minutes are
+    equally large, so this writes 90 files rather than tasks x 90."""
+    preds.repartition("minute").write.partitionBy("minute").parquet(path)
     return read_predictions(preds.sparkSession, path)
 
 
@@ -116,7 +118,7 @@ def persist_results(spark: SparkSession, data_dir: str, league: int = DEFAULT_LE
     back = spark.read.schema(FEATURES).parquet(f"{run}/features")
     out.append(("features", features, back))
 
-    preds.write.partitionBy("minute").parquet(f"{run}/predictions")
+    preds.repartition("minute").write.partitionBy("minute").parquet(f"{run}/predictions")
     out.append(("predictions", preds, read_predictions(spark, f"{run}/predictions")))
 
     preds.write.option("header", True).csv(f"{run}/predictions_csv")

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.probability import normal_cdf
 from touchline.operators import feed as fd
 from touchline.operators import incidents as inc
 from touchline.operators import scoring as sc

@@ -276,7 +276,7 @@ def _holdout_fit(spark, data_dir, league, work_dir, chunk: int = 30, max_iter: i
             ks = [k for k in range(start, min(start + chunk, MINUTES + 1)) if k not in done]
             if ks:
                 part = [r for r in stored if r[1] in ks]
-                spark.createDataFrame(part, MODEL_SCHEMA).write.mode("append").partitionBy("minute").parquet(f"{work_dir}/models")
+                spark.createDataFrame(part, MODEL_SCHEMA).repartition("minute").write.mode("append").partitionBy("minute").parquet(f"{work_dir}/models")
     models = spark.read.schema(MODEL_SCHEMA).parquet(f"{work_dir}/models")
     return rows, names, series, models
 
@@ -296,7 +296,7 @@ def write_draws(models: DataFrame, path: str, draws: int = 200, seed: int = 7) -
 
     models.select("minute", "beta", "sd", "delta1", "delta2", "sd_delta1", "sd_delta2").mapInPandas(
         gen, "minute int, draw long, values array<double>"
-    ).write.partitionBy("minute").parquet(path)
+    ).repartition("minute").write.partitionBy("minute").parquet(path)
 
 
 def fit_minute_models_to(spark: SparkSession, data_dir: str, work_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
@@ -355,22 +355,23 @@ def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAUL
 
 
 def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, seed: int = 11,
-                           parallelism: int = 16, design=None) -> DataFrame:
+                           parallelism: int = 8, design=None) -> DataFrame:
     """Per-minute random forests tuned on a grid by a validation split inside the training games."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     rows, names, series = design or league_design(spark, data_dir, league)
-    base = rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label"))
+    base = _sized(rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label")))
 
     def one_minute(k: int) -> DataFrame:
         xk = F.concat(F.slice("x", 1, k * series), F.slice("x", -3, 3))
         df = base.select("game_id", "role", "y", "label", array_to_vector(xk).alias("features"))
         train, test = df.filter(F.col("role") == "train"), df.filter(F.col("role") == "test")
-        rf = RandomForestClassifier(seed=seed, numTrees=30)
+        # Split statistics of each fit are capped so that concurrent fits fit in a small heap.
+        rf = RandomForestClassifier(seed=seed, numTrees=30, maxMemoryInMB=32)
         grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 6]).build()
-        tvs = TrainValidationSplit(estimator=rf, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+        tvs = TrainValidationSplit(estimator=rf, estimatorParamMaps=grid, trainRatio=0.8, seed=seed, parallelism=2,
                                    evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))
         model = tvs.fit(train).bestModel
         out = model.transform(test)

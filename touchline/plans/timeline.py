@@ -78,7 +78,8 @@ def all_league_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_league_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of every league with event data, each over its own grid; written partitioned by league."""
     out_dir = new_run_dir(spark, "all_league_counts")
-    all_league_counts(spark, data_dir).write.partitionBy("league_id").parquet(out_dir)
+    # Sorting inside each task makes it write one file per league it holds, without moving rows.
+    all_league_counts(spark, data_dir).sortWithinPartitions("league_id").write.partitionBy("league_id").parquet(out_dir)
     return spark.read.parquet(out_dir).select(
         F.col("league_id").cast("long"), "game_id", "type", "Team_HA", "elapsed", "cumulative_count"
     )

@@ -29,11 +29,13 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 
     Repeated match sheets are identical copies, so keeping one row per ``id`` equals a full
     ``distinct`` while hashing a single key instead of every column.  The rows are first
-    hash-partitioned by ``id`` into ``spark.sql.shuffle.partitions`` parts: the de-duplication
-    reuses that exchange, and the CPU-heavy XML parsing that follows keeps that many tasks
-    instead of the one or two that byte-size coalescing would leave for a small sheet table.
+    hash-partitioned by ``id`` into as many parts as the cluster has cores (at least the scan's
+    own partition count): the de-duplication reuses that exchange, and the CPU-heavy XML
+    parsing that follows runs on every core instead of the one or two tasks that byte-size
+    coalescing would leave for a sheet table that is small in bytes.
     """
-    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = matches.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, matches.rdd.getNumPartitions())
     return matches.repartition(parts, "id").dropDuplicates(["id"])
 
 

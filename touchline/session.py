@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,18 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     executor-local storage.  On a local master with no setting, a fresh folder under the system
     temporary directory is taken and registered; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="touchline-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+        path = context.getCheckpointDir()
+    return path.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -71,9 +69,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get("touchline.package.shipped", "false") == "true":
         return
-    import tempfile
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
     fd, path = tempfile.mkstemp(prefix="touchline-", suffix=".zip")
     os.close(fd)

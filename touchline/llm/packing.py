@@ -30,6 +30,9 @@ LONG_RUN = 64
 _CACHED_WORDS = 1 << 20
 _SENTENCE_ENDS = np.zeros(256, bool)
 _SENTENCE_ENDS[list(b".!?")] = True
+_MARKS, _LETTERS = np.zeros(256, bool), np.zeros(256, bool)
+_MARKS[list(b",.;:!?")] = True
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
 
 class WordTokens:
@@ -44,14 +47,51 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_end[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
         self.known, self.index = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for words not yet known.
+
+        Words of letters alone end in exactly one word-end token, so many are encoded as one text and
+        told apart by these; where the ends do not add up, and for all other words, each is encoded alone.
+        """
+        text = data.tobytes()
+        fresh = [text[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+        found: list[list[int]] = [[]] * len(fresh)
+        plain = [k for k, word in enumerate(fresh) if word.isalpha()]
+        groups = [plain[k : k + 256] for k in range(0, len(plain), 256)]
+        alone = [k for k, word in enumerate(fresh) if not word.isalpha()]
+        for group, e in zip(groups, self.tokenizer.encode_batch([" ".join(fresh[k] for k in g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, np.int64)
+            stops = np.flatnonzero(self.word_end[ids]) + 1
+            if len(stops) != len(group):
+                alone.extend(group)
+                continue
+            ids, begin = ids.tolist(), 0
+            for k, stop in zip(group, stops.tolist()):
+                found[k] = ids[begin:stop]
+                begin = stop
+        for k, e in zip(alone, self.tokenizer.encode_batch([fresh[k] for k in alone], add_special_tokens=False)):
+            found[k] = e.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
+
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each word."""
+        # A mark after a letter is a token of its own: without it, more words are known already.
+        last = np.maximum(ends - 1, starts)
+        marked = _MARKS[data[last]] & (last > starts) & _LETTERS[data[last - 1]] if len(starts) else np.zeros(0, bool)
+        if marked.any():
+            place = np.flatnonzero(marked)
+            ids, lengths = self.encode(data, np.insert(starts, place + 1, last[place]), np.insert(np.where(marked, last, ends), place + 1, ends[place]))
+            return ids, np.add.reduceat(lengths, np.arange(len(starts)) + np.cumsum(marked) - marked)
         hashes, first, inverse = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > _CACHED_WORDS:
             self._clear()
@@ -60,12 +100,9 @@ class WordTokens:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != hashes[inside]
         if new.any():
-            text = data.tobytes()
-            fresh = [text[starts[k] : ends[k]].decode("utf-8", "replace") for k in first[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            index = np.arange(len(found)) + len(self.offsets) - 1
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+            ids, lengths = self._encode_new(data, starts[first[new]], ends[first[new]])
+            index = np.arange(len(lengths)) + len(self.offsets) - 1
+            self.ids = np.concatenate([self.ids, ids])
             self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
             self.known = np.insert(self.known, at[new], hashes[new])
             self.index = np.insert(self.index, at[new], index)

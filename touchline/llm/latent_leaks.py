@@ -63,6 +63,19 @@ def _half_passages(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarra
     return start, rows[start]
 
 
+def _half_vectors(hashes: np.ndarray, start: np.ndarray, idf: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Latent vectors of half passages, added up word by word over all of them at once."""
+    slot, weight = _weights(hashes, idf)
+    length = np.diff(start, append=len(hashes))
+    total = np.zeros((len(start), space.shape[1]), np.float32)
+    for k in range(HALF_PASSAGE):
+        at = np.minimum(start + k, len(hashes) - 1)
+        part = space[slot[at]]
+        part *= np.where(length > k, weight[at], 0)[:, None]
+        total += part
+    return total
+
+
 def latent_space(texts: DataFrame, idf: np.ndarray, work: Workspace, rounds: int = 2, seed: int = 0) -> np.ndarray:
     """``DIMENSIONS`` x ``LATENT`` leading right singular vectors of the TF-IDF passages of a bounded table.
 
@@ -181,8 +194,7 @@ def _search(rows: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray) -
                     continue
                 ends = np.searchsorted(row, np.arange(len(offsets)))
                 start, owner = _half_passages(row, len(offsets) - 1)
-                slot, weight = _weights(hashes, idf)
-                half = np.add.reduceat(space[slot] * weight[:, None], start)
+                half = _half_vectors(hashes, start, idf, space)
                 whole = half.copy()
                 joined = owner[1:] == owner[:-1]
                 whole[:-1][joined] += half[1:][joined]

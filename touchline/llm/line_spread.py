@@ -7,7 +7,9 @@ threshold get an exact count of distinct sites before any decision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import Workspace
@@ -16,6 +18,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SKETCH_BITS = 10
 #: Relative distance from the threshold within which a sketch is not trusted: four standard errors.
 MARGIN = 4 * 1.04 / (1 << SKETCH_BITS) ** 0.5
+#: Up to this many shared lines, 8 bytes each, are sent to all tasks; more are joined.
+SHIPPED_LINES = 1_000_000
 
 
 def _trimmed(line):
@@ -46,6 +50,8 @@ def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), F.col(site).cast("string").alias("site"), F.length(text).alias("_chars"), split)
     lines = lines.where(_trimmed("raw") != "").select("_doc", "site", "_chars", "at", F.xxhash64(_trimmed("raw")).alias("line"), F.length("raw").alias("length"))
     spread = work.store(widespread_lines(lines.select("line", "site"), min_sites))
+    if spread.count() <= SHIPPED_LINES:
+        return _removed_in_place(docs, text, doc_id, np.sort(spread.toPandas()["line"].to_numpy(np.int64)), most_removed)
     marked = (
         lines.join(spread, "line", "left_semi")
         .groupBy("_doc")
@@ -55,12 +61,36 @@ def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     joined = docs.join(work.store(marked), F.col(doc_id) == F.col("_doc"), "left")
     kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_cut", i))
-    return joined.select(
-        *(F.when(F.col("_cut").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns),
-        F.coalesce(F.size("_cut"), F.lit(0)).alias("removed_lines"),
+    return _with_text(joined, docs.columns, text, F.col("_cut").isNotNull(), kept, F.size("_cut"))
+
+
+def _with_text(rows: DataFrame, columns: list[str], text: str, changed: Column, kept: Column, removed: Column) -> DataFrame:
+    return rows.select(
+        *(F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in columns if c != "removed_lines"),
+        F.when(changed, removed).otherwise(0).alias("removed_lines"),
     )
 
 
+def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarray, most_removed: float) -> DataFrame:
+    """Look every line up in a sorted array of shared lines, without moving any text."""
+    shared = docs.sparkSession.sparkContext.broadcast(spread)
+
+    @F.arrow_udf("array<boolean>")
+    def is_spread(lines: pa.Array) -> pa.Array:
+        known = shared.value
+        line = lines.flatten().to_numpy(zero_copy_only=False)
+        at = np.minimum(np.searchsorted(known, line), max(len(known) - 1, 0))
+        hit = known[at] == line if len(known) else np.zeros(len(line), bool)
+        ends = np.concatenate([[0], np.cumsum(lines.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(hit, pa.bool_()))
+
+    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+    rows = docs.withColumn("_cut", is_spread(F.transform(lines, lambda x: F.xxhash64(_trimmed(x)))))
+    length = F.aggregate(F.zip_with(lines, "_cut", lambda x, cut: F.when(cut, F.length(x)).otherwise(0)), F.lit(0), lambda total, n: total + n)
+    changed = F.col(doc_id).isNotNull() & (length > 0) & (length <= most_removed * F.length(text))
+    return _with_text(rows, docs.columns, text, changed, F.filter(lines, lambda x, i: ~F.col("_cut")[i]), F.size(F.filter("_cut", lambda cut: cut)))
+
+
 def documents_without_widespread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the lines removed that ten or more sources share."""
     return remove_widespread_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "text", "source", "removed_lines")

@@ -1,7 +1,8 @@
 """Shards that all hold the corpus mixture, by proportional stratified interleaving.
 
-The rows of each source are shuffled by a seeded hash and ranked. Row r of n stands at the fraction
-(r - 1/2) / n of its source, and sorting all rows by this fraction deals every source out evenly, so
+The rows of each source are shuffled by a seeded hash and ranked. Row r of n, counted from 0, stands at
+the fraction (r + p) / n of its source, where the phase p between 0 and 1 is the source's own, so that
+sources of equal size take turns. Sorting all rows by this fraction deals every source out evenly, so
 any contiguous cut has each source in proportion. Shards are such cuts with row counts at most one apart.
 
 Ranks come from counts per hash range plus a rank inside the range, so a source with a third of all
@@ -49,7 +50,8 @@ def interleave(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str =
     rows = work.store(rows.withColumn("range", F.pmod("draw", F.lit(ranges))))
     ties = ["draw", "doc_id", "text_crc32", "size"]
     rows = _ranked(rows, ["stratum"], "range", ties, "rank")
-    place = (2 * F.col("rank") + 1) / (2 * F.col("rank_of"))
+    phase = (F.pmod(F.xxhash64(F.lit(seed), F.col("stratum")), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    place = (F.col("rank") + phase) / F.col("rank_of")
     rows = work.store(rows.withColumn("place", place).withColumn("range", F.floor(place * ranges)).withColumn("all", F.lit(0)))
     rows = _ranked(rows, ["all"], "range", ["place", "stratum", *ties], "position")
     rows = rows.withColumn("shard", F.expr(f"position * {shards} div position_of").cast("int"))

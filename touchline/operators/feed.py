@@ -41,10 +41,17 @@ def parse_payloads(current: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFram
     """
     schema = shred.value_schema(keys).add(shred.CORRUPT, "string")
     parsed = current.withColumn("v", F.from_xml(F.col("payload"), schema, shred.XML_OPTIONS))
-    ok = parsed.filter(F.col("payload").isNotNull() & F.col(f"v.{shred.CORRUPT}").isNull() & (root_name(F.col("payload")) == "value"))
+    ok = parsed.filter(F.col("payload").isNotNull() & F.col(f"v.{shred.CORRUPT}").isNull() & _whole(F.col("payload")) & (root_name(F.col("payload")) == "value"))
     return ok.select("game_id", *shred.typed_fields(F.col("v"), F.col("event_key"), keys)).filter(F.col("id").isNotNull())
 
 
+def _whole(payload: Column) -> Column:
+    """False when anything but white space, comments or instructions follows the payload's element."""
+    body = shred.without_remarks(payload)
+    empty = body.rlike(r"^\s*<[^<>]*/>\s*$")
+    return F.coalesce(empty | shred.single_root(payload, root_name(payload), ["value"]) | (root_name(payload) != "value"), F.lit(True))
+
+
 def root_name(payload: Column) -> Column:
     """Name of the first element of an XML text (after a declaration or comments)."""
     return F.nullif(F.regexp_extract(payload, _ROOT, 1), F.lit(""))
@@ -57,7 +64,7 @@ def payload_problems(messages: DataFrame, excerpt_chars: int = 100) -> DataFrame
     parsed = live.withColumn("v", F.from_xml(F.col("payload"), schema, shred.XML_OPTIONS))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.col(f"v.{shred.CORRUPT}").isNotNull() | root_name(F.col("payload")).isNull(), F.lit("malformed"))
+        .when(F.col(f"v.{shred.CORRUPT}").isNotNull() | root_name(F.col("payload")).isNull() | ~_whole(F.col("payload")), F.lit("malformed"))
         .when(F.coalesce(root_name(F.col("payload")), F.lit("")) != "value", F.lit("wrong_root"))
     )
     return parsed.select("feed_seq", "game_id", reason.alias("reason"), F.substring("payload", 1, excerpt_chars).alias("excerpt")).filter(

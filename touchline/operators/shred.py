@@ -77,9 +77,33 @@ def normalize_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def without_remarks(xml: Column) -> Column:
+    """XML text without comments and processing instructions."""
+    return F.regexp_replace(xml, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+
+
+def single_root(xml: Column, root: Column, names: list[str]) -> Column:
+    """True when nothing but white space follows the first root element of parseable XML.
+
+    ``from_xml`` stops reading there. The text must end in the root's end tag; where that tag occurs
+    more than once, a parse inside an outer element tells a second root from a nested element.
+    """
+    body = without_remarks(xml)
+    ends = F.regexp_extract(body, r"</([^<>\s]+)\s*>\s*$", 1) == root
+    several = F.regexp_count(body, F.concat(F.lit("</"), root, F.lit(r"\s*>"))) > 1
+    outer = T.StructType([T.StructField(n, _LEAF) for n in names])
+    inside = F.from_xml(F.concat(F.lit("<all>"), body, F.lit("</all>")), outer, {"mode": "PERMISSIVE"})
+    roots = sum((F.coalesce(F.size(inside[n]), F.lit(0)) for n in names), F.lit(0))
+    return ends & F.when(several, roots == 1).otherwise(True)
+
+
 def parse_cells(cells: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame:
     """Add ``parsed``: the cell's ``<value>`` children, or a corrupt-record text when malformed."""
-    return cells.withColumn("parsed", F.from_xml(F.col("xml"), cell_schema(keys), XML_OPTIONS))
+    parsed = F.from_xml(F.col("xml"), cell_schema(keys), XML_OPTIONS)
+    whole = single_root(F.col("xml"), F.col("event_key"), keys)
+    return cells.withColumn("parsed", parsed).withColumn(
+        "parsed", F.col("parsed").withField(CORRUPT, F.when(whole, F.col(f"parsed.{CORRUPT}")).otherwise(F.col("xml")))
+    )
 
 
 def first_text(leaf: Column) -> Column:

@@ -24,34 +24,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def distinct_matches(matches: DataFrame) -> DataFrame:
-    """One row per match id.
-
-    Repeated match sheets are identical copies, so keeping one row per ``id`` equals a full
-    ``distinct`` while hashing a single key instead of every column.  The rows are first
-    hash-partitioned by ``id`` into as many parts as the cluster has cores (at least the scan's
-    own partition count): the de-duplication reuses that exchange, and the CPU-heavy XML
-    parsing that follows runs on every core instead of the one or two tasks that byte-size
-    coalescing would leave for a sheet table that is small in bytes.
+def first_deliveries(rows: DataFrame, key: str = "id") -> DataFrame:
+    """The rows of a file scan without repeated deliveries: one row per ``key``.
+
+    Repeats are found in a pass over the key and each row's place in its file, so wide columns are never
+    shuffled or compared; the few rows to drop are then taken out by their place.
     """
-    spark = matches.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, matches.rdd.getNumPartitions())
-    return matches.repartition(parts, "id").dropDuplicates(["id"])
+    place = rows.select(key, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_place"))
+    repeated = place.groupBy(key).agg(F.min("_place").alias("_first"), F.count("*").alias("n")).where("n > 1").select(key, "_first")
+    extra = place.join(repeated, key).where(F.col("_place") != F.col("_first")).select(F.col("_place").alias("_extra"))
+    placed = rows.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_place"))
+    return placed.join(extra, F.col("_place") == F.col("_extra"), "left_anti").drop("_place")
 
 
 def read_matches(spark: SparkSession, data_dir: str, league: int | None = None, columns: list[str] | None = None) -> DataFrame:
     """Distinct match sheets, optionally of one league (``country_id``) and a column subset.
 
-    The league filter and the projection are applied before de-duplication so that they are
-    pushed into the scan.
+    Filter and projection reach the scan. Where a table has fewer parts than the cluster has cores, its
+    sheets are dealt out to all cores, since parsing their XML is what takes the time; a table of many
+    parts is parsed where it is read.
     """
     df = read_table(spark, data_dir, "match_records")
     if league is not None:
         df = df.filter(F.col("country_id") == F.lit(league))
+    kept = first_deliveries(df)
     if columns is not None:
-        keep = ["id"] + [c for c in columns if c != "id"]
-        df = df.select(*keep)
-    return distinct_matches(df)
+        kept = kept.select("id", *(c for c in columns if c != "id"))
+    cores = spark.sparkContext.defaultParallelism
+    return kept.repartition(cores) if df.rdd.getNumPartitions() < cores else kept
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The ordered-probit numerics: gradients against finite differences, recovery of known coefficients."""
+"""The ordered-probit numerics: derivatives against finite differences, recovery of known coefficients."""
 
 import numpy as np
 import pytest
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from touchline.operators import probit as pb
 from touchline.operators import splits as sp
 from touchline.plans import models as M
+from touchline.session import new_run_dir
 
 
 def _data(n=400, series=2, minutes=3, seed=1):
@@ -17,55 +18,70 @@ def _data(n=400, series=2, minutes=3, seed=1):
     return x, p
 
 
-def test_gradient_matches_finite_differences():
+def test_derivatives_match_finite_differences():
     series, minutes = 2, 3
     x, p = _data(series=series, minutes=minutes)
     y = np.random.default_rng(2).choice([-1, 0, 1], size=len(x))
     w = np.ones((len(x), 1))
-    mask = pb.minute_masks(series, minutes)
-    theta = np.random.default_rng(3).normal(scale=0.3, size=(1, minutes, p + 2))
-    theta[:, :, :p] *= mask
-    theta = theta.reshape(-1)
-    grad = pb.partition_terms(x, y, w, theta, 1, minutes, mask)[1:]
-    eps = 1e-6
-    for i in [0, 3, p - 1, p, p + 1, (p + 2) + 1, 2 * (p + 2) + p + 1]:
-        if i % (p + 2) < p and mask.reshape(-1)[(i // (p + 2)) * p + i % (p + 2)] == 0:
-            continue
-        up, dn = theta.copy(), theta.copy()
-        up[i] += eps
-        dn[i] -= eps
-        fd = (pb.partition_terms(x, y, w, up, 1, minutes, mask)[0] - pb.partition_terms(x, y, w, dn, 1, minutes, mask)[0]) / (2 * eps)
-        assert grad[i] == pytest.approx(fd, rel=1e-4, abs=1e-6)
+    mask = np.ones((1, p))
+    theta = np.append(np.random.default_rng(3).normal(scale=0.3, size=p), [-0.4, 0.7])
+    at = lambda t: pb.gradient_terms(x, y, w, t[None], mask)[0]
+    slopes = np.array([(at(theta + e) - at(theta - e)) / 2e-5 for e in np.eye(p + 2) * 1e-5])
+    assert at(theta)[1:] == pytest.approx(slopes[:, 0], rel=1e-5, abs=1e-5)
+    assert pb.curvature(x, y, w[:, 0], theta) == pytest.approx(-slopes[:, 1:], rel=1e-4, abs=1e-4)
 
 
 def test_prior_precision_inverts_ar1_covariance():
-    series, minutes, var, rho = 1, 5, 2.0, pb.RHO
-    cov = np.array([[var * rho ** abs(i - j) for j in range(minutes)] for i in range(minutes)])
-    beta = np.zeros((minutes, series * minutes + 3))
-    v = np.arange(1.0, minutes + 1)
-    beta[-1, :minutes] = v
-    q = pb.prior_precision_times(beta, series, minutes, var, rho)[-1, :minutes]
-    assert q == pytest.approx(np.linalg.solve(cov, v))
-    diag = pb.prior_precision_diag(series, minutes, var, rho)[-1, :minutes]
-    assert diag == pytest.approx(np.diag(np.linalg.inv(cov)))
+    series, var, rho = 2, 2.0, pb.RHO
+    for k in (1, 2, 5):
+        cov = np.array([[var * rho ** abs(i // series - j // series) * (i % series == j % series) for j in range(series * k)] for i in range(series * k)])
+        theta = np.arange(1.0, series * k + 6)
+        whole = pb.prior_precision(series, k, var, 3.0)
+        assert whole[:-5, :-5] == pytest.approx(np.linalg.inv(cov), abs=1e-12)
+        assert pb.prior_gradient(theta[None], [k], series, var, 3.0)[0] == pytest.approx(whole @ theta)
 
 
-def test_fit_recovers_known_coefficients(spark):
-    series, minutes = 1, 2
+def _probit_rows(spark, n, minutes):
     rng = np.random.default_rng(5)
-    n = 3000
-    x = np.column_stack([rng.normal(size=(n, 2)), rng.normal(size=n), rng.normal(size=n), np.ones(n)])
-    truth = np.array([0.0, 1.2, 0.8, -0.5, 0.0])
-    latent = x @ truth + rng.normal(size=n)
+    x = np.column_stack([rng.normal(size=(n, minutes)), rng.normal(size=(n, 2)), np.ones(n)])
+    latent = x @ np.array([*[0.0] * (minutes - 1), 1.2, 0.8, -0.5, 0.0]) + rng.normal(size=n)
     y = np.where(latent < -0.4, -1, np.where(latent > 0.6, 1, 0))
-    rows = [(int(i), int(y[i]), [float(v) for v in x[i]], [1.0]) for i in range(n)]
-    design = spark.createDataFrame(rows, "game_id long, y int, x array<double>, w array<double>").repartition(4)
-    beta, d1, d2, sd, _, _ = M.fit_ordered_probit(design, 1, series, minutes, prior_var=100.0, cutoff_sd=100.0, max_iter=200)
-    got = beta[0, minutes - 1]
-    assert got[1] == pytest.approx(1.2, abs=0.12)
-    assert got[2] == pytest.approx(0.8, abs=0.1) and got[3] == pytest.approx(-0.5, abs=0.1)
-    assert d1[0, minutes - 1] == pytest.approx(-0.4, abs=0.12) and d2[0, minutes - 1] == pytest.approx(0.6, abs=0.12)
-    assert (sd[0, minutes - 1][[1, 2, 3]] > 0).all()
+    rows = [(i, "train", int(y[i]), x[i].tolist(), [1.0]) for i in range(n)]
+    return spark.createDataFrame(rows, "game_id long, role string, y int, x array<double>, w array<double>").repartition(3)
+
+
+def test_fit_recovers_known_coefficients(spark):
+    design = _probit_rows(spark, 3000, 2)
+    fit = M.fit_ordered_probit(design, 1, 1, [1, 2], minutes=2, prior_var=100.0, cutoff_sd=100.0)
+    assert fit[0, 0, 1] == 0
+    assert fit[0, 1, 1:4] == pytest.approx([1.2, 0.8, -0.5], abs=0.12)
+    # Intercept and cut-offs are only told apart by the prior; their differences are not.
+    assert fit[0, 1, 5:] - fit[0, 1, 4] == pytest.approx([-0.4, 0.6], abs=0.12)
+    models = M.posterior(design, fit[0], [1, 2], 1, prior_var=100.0, cutoff_sd=100.0, draws=4000).orderBy("minute").collect()
+    assert [len(m.beta) for m in models] == [4, 5]
+    draws = np.array(models[1].draws)
+    assert draws.std(0) == pytest.approx([*models[1].sd, models[1].sd_delta1, models[1].sd_delta2], rel=0.1)
+    # The free shift of intercept and cut-offs shows in their deviations, not in those of their differences.
+    assert models[1].sd_delta1 > 1 and (draws[:, -1] - draws[:, -2]).std() < 0.1
+
+
+def test_unconverged_fit_is_an_error():
+    with pytest.raises(RuntimeError, match="1 of 2"):
+        pb.minimise(lambda t: ((t ** 4).sum(1), 4 * t ** 3), np.array([[0.0], [50.0]]), np.ones((2, 1)), np.eye(1), max_passes=3)
+
+
+def test_stopped_fit_goes_on_with_missing_minutes(spark, monkeypatch):
+    rows = _probit_rows(spark, 60, 4)
+    work = new_run_dir(spark, "test-models")
+    monkeypatch.setattr(M, "MINUTES", 2)
+    fit, asked = M.fit_ordered_probit, []
+    monkeypatch.setattr(M, "fit_ordered_probit", lambda design, folds, series, ks: asked.append(ks) or fit(design, folds, series, ks, minutes=4))
+    first = {r.minute: r.beta for r in M.stored_models(spark, rows, 1, work, group=1).collect()}
+    monkeypatch.setattr(M, "MINUTES", 4)
+    models = M.stored_models(spark, rows, 1, work, group=2).collect()
+    assert asked == [[1], [2], [3, 4]]
+    assert sorted(m.minute for m in models) == [1, 2, 3, 4]
+    assert all(m.beta == first[m.minute] for m in models if m.minute in first)
 
 
 def test_holdout_role_depends_on_id_only(spark):

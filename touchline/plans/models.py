@@ -1,12 +1,10 @@
 """Per-minute forecast models: fitting, stored models, forecasts, baselines and evaluations.
 
-Fitting is a distributed maximum a posteriori fit followed by a diagonal Laplace approximation:
-the driver runs L-BFGS over the coefficients of all 90 minute models (and, for cross-validation,
-all folds) at once, and every objective evaluation is one Spark pass in which each partition of
-the design rows returns its summed log-likelihood gradient (``mapInPandas``) and the partials are
-added with MLlib's ``Summarizer``.  Only coefficients, whose size is fixed by the model and not by
-the data, travel between the driver and the executors.  This approximates the posterior that a
-long Gibbs chain would sample; it does not reproduce a chain's draws.
+Models are fitted to their posterior mode: every pass over the design rows returns the gradients of
+all minute models (and, for cross-validation, all folds), added up by Spark, and each model takes its
+own quasi-Newton step on the driver until it has converged. The curvature at the mode, summed and
+inverted inside tasks, gives posterior deviations and draws (a Laplace approximation). Only
+parameters, whose size is fixed by the model and not by the data, reach the driver.
 """
 
 from __future__ import annotations
@@ -61,117 +59,114 @@ def minute_names(names: list[str], series: int, k: int) -> list[str]:
 
 # ---------------------------------------------------------------- distributed fit
 
-def _objective(design: DataFrame, folds: int, minutes: int, p: int, mask: np.ndarray, terms):
-    """A function theta -> (sum of per-row terms, gradient) evaluated by one Spark pass."""
+def _summed(design: DataFrame, terms, *state) -> np.ndarray:
+    """The matrix ``terms(x, y, w, *state)`` summed over all design rows; Spark adds up row by row."""
     spark = design.sparkSession
     ship_package(spark)
-    n_parts = design.rdd.getNumPartitions()
-
-    def evaluate(theta: np.ndarray, second_order: bool = False) -> np.ndarray:
-        bc = spark.sparkContext.broadcast(theta)
-
-        def per_partition(batches):
-            xs, ys, ws = [], [], []
-            for pdf in batches:
-                xs.append(np.stack(pdf["x"].to_numpy()))
-                ys.append(pdf["y"].to_numpy())
-                ws.append(np.stack(pdf["w"].to_numpy()))
-            if not xs:
-                return
-            x, y, w = np.concatenate(xs), np.concatenate(ys), np.concatenate(ws)
-            if second_order:
-                vec = terms(x, y, w, bc.value, folds, minutes, mask, second_order=True)
-            else:
-                vec = terms(x, y, w, bc.value, folds, minutes, mask)
-            yield pd.DataFrame({"v": [vec]})
-
-        parts = design.mapInPandas(per_partition, "v array<double>")
-        if n_parts <= 16:
-            # Few partials: add them on the driver and save the aggregation stage.
-            vecs = [np.asarray(r["v"]) for r in parts.collect()]
-            total = np.sum(vecs, axis=0) if vecs else None
-        else:
-            row = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"]
-            total = None if row is None else row.toArray()
-        bc.destroy()
-        return np.zeros(theta.size + 1) if total is None else total
-
-    return evaluate
-
-
-def _sized(design: DataFrame, rows_per_partition: int = 20000) -> DataFrame:
-    """Persist the design rows in partitions of about ``rows_per_partition`` rows.
-
-    Every objective evaluation is one pass over these partitions, so their count sets the
-    per-pass task overhead; large inputs keep proportionally many partitions.
-    """
-    n = design.count()
-    parts = max(1, min(design.rdd.getNumPartitions(), -(-n // rows_per_partition)))
-    sized = design.repartition(parts) if parts > design.rdd.getNumPartitions() else design.coalesce(parts)
-    return sized.persist()
+    sent = spark.sparkContext.broadcast(state)
+
+    def run(batches):
+        total = None
+        for pdf in batches:
+            if len(pdf):
+                part = terms(np.stack(pdf["x"]), pdf["y"].to_numpy(), np.stack(pdf["w"]), *sent.value)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"row": np.arange(len(total)), "v": list(total)})
+
+    parts = design.select("x", "y", "w").mapInPandas(run, "row int, v array<double>")
+    rows = parts.groupBy("row").agg(Summarizer.sum(array_to_vector("v")).alias("v")).collect()
+    sent.destroy()
+    if not rows:
+        raise ValueError("no game to learn from")
+    return np.stack([r["v"].toArray() for r in sorted(rows, key=lambda r: r["row"])])
+
+
+def _statics_first(p: int) -> np.ndarray:
+    """Order of the parameters in which every minute's own ones come first: statics, cut-offs, counts by minute."""
+    return np.concatenate([np.arange(p - 3, p + 2), np.arange(p - 3)])
 
 
-def fit_ordered_probit(design: DataFrame, folds: int, series: int, minutes: int = MINUTES, prior_var: float = PRIOR_VAR,
-                       cutoff_sd: float = CUTOFF_SD, rho: float = pb.RHO, max_iter: int = 30):
-    """MAP coefficients and diagonal-Laplace deviations of ordered-probit models per fold and minute.
+def fit_ordered_probit(design: DataFrame, folds: int, series: int, ks: list[int], minutes: int = MINUTES, prior_var: float = PRIOR_VAR,
+                       cutoff_sd: float = CUTOFF_SD, rho: float = pb.RHO) -> np.ndarray:
+    """Posterior modes of the ordered-probit models of the minutes ``ks``, shaped (folds, minutes, P + 2).
 
-    ``design`` has ``x`` (design vector), ``y`` (-1, 0, 1) and ``w`` (training weight per fold).
-    Returns ``(beta, d1, d2, sd_beta, sd_d1, sd_d2)``, arrays shaped (folds, minutes, ...).
+    ``design`` has ``x`` (design vector), ``y`` (-1, 0, 1) and ``w`` (training weight per fold). The last
+    two parameters are the cut-offs. A model that does not converge raises an error.
     """
-    design = _sized(design.select("x", "y", "w"))
     p = series * minutes + 3
-    mask = pb.minute_masks(series, minutes)
-    evaluate = _objective(design, folds, minutes, p, mask, pb.partition_terms)
-
-    def neg_log_post(theta):
-        v = evaluate(theta)
-        beta, d1, eta = pb.unpack(theta, folds, minutes, p)
-        e = np.exp(eta)
-        d2 = d1 + e
-        grad = -v[1:].reshape(folds, minutes, p + 2)
-        penalty = 0.0
-        for f in range(folds):
-            q = pb.prior_precision_times(beta[f], series, minutes, prior_var, rho)
-            penalty += 0.5 * float((beta[f] * q).sum())
-            grad[f, :, :p] += q * mask
-        penalty += float(((d1 ** 2 + d2 ** 2) / (2 * cutoff_sd ** 2)).sum())
-        grad[:, :, p] += (d1 + d2) / cutoff_sd ** 2
-        grad[:, :, p + 1] += d2 * e / cutoff_sd ** 2
-        return -v[0] + penalty, grad.reshape(-1)
-
-    theta0 = np.zeros((folds, minutes, p + 2))
-    theta0[:, :, p] = -0.5
-    theta0[:, :, p + 1] = 0.0
-    theta, _ = pb.lbfgs(neg_log_post, theta0.reshape(-1), max_iter=max_iter)
-    curv = evaluate(theta, second_order=True)[1:].reshape(folds, minutes, p + 2)
-    beta, d1, eta = pb.unpack(theta, folds, minutes, p)
-    prior_diag = pb.prior_precision_diag(series, minutes, prior_var, rho)
-    h_beta = np.maximum(-curv[:, :, :p], 0.0) + prior_diag[None]
-    sd_beta = np.where(mask[None] > 0, 1.0 / np.sqrt(np.maximum(h_beta, 1e-300)), 0.0)
-    sd_d1 = 1.0 / np.sqrt(np.maximum(-curv[:, :, p], 0.0) + 1.0 / cutoff_sd ** 2)
-    sd_d2 = 1.0 / np.sqrt(np.maximum(-curv[:, :, p + 1], 0.0) + 1.0 / cutoff_sd ** 2)
-    design.unpersist()
-    return beta * mask, d1, d1 + np.exp(eta), sd_beta, sd_d1, sd_d2
-
-
-def fit_linear_svm(design: DataFrame, folds: int, series: int, minutes: int = MINUTES, l2: float = 1.0, max_iter: int = 30):
-    """Three one-against-rest squared-hinge linear classifiers per fold and minute."""
-    design = _sized(design.select("x", "y", "w"))
+    mask = pb.minute_masks(series, minutes)[np.array(ks) - 1]
+    order = _statics_first(p)
+    back = np.argsort(order)
+    every = ks * folds
+
+    def evaluate(points):
+        theta = points[:, back]
+        sums = _summed(design, pb.gradient_terms, theta, mask)
+        prior = pb.prior_gradient(theta, every, series, prior_var, cutoff_sd, rho)
+        values = 0.5 * (theta * prior).sum(1) - sums[:, 0]
+        return np.where(theta[:, -2] < theta[:, -1], values, np.inf), (prior - sums[:, 1:])[:, order]
+
+    start = np.zeros((len(every), p + 2))
+    start[:, -2:] = -0.5, 0.5
+    metric = _summed(design, lambda x, y, w, t: pb.curvature(x, y, w.max(axis=1), t), start[0])
+    metric += pb.prior_precision(series, minutes, prior_var, cutoff_sd, rho)
+    used = np.concatenate([mask, np.ones((len(ks), 2))], axis=1)
+    found = pb.minimise(evaluate, start[:, order], np.tile(used, (folds, 1))[:, order], metric[np.ix_(order, order)])
+    return found[:, back].reshape(folds, len(ks), p + 2)
+
+
+def fit_linear_svm(design: DataFrame, series: int, minutes: int = MINUTES, l2: float = 1.0) -> np.ndarray:
+    """Three one-against-rest squared-hinge linear classifiers per minute, shaped (minutes, 3, P)."""
     p = series * minutes + 3
     mask = pb.minute_masks(series, minutes)
+    order = _statics_first(p)[[0, 1, 2, *range(5, p + 2)]]
+    back = np.argsort(order)
 
-    def terms(x, y, w, theta, folds_, minutes_, mask_, second_order=False):
-        return pb.svm_terms(x, y, w, theta, folds_, minutes_, mask_)
+    def evaluate(points):
+        theta = points[:, back]
+        sums = _summed(design, pb.svm_terms, theta, mask)
+        return sums[:, 0] + 0.5 * l2 * (theta ** 2).sum(1), (sums[:, 1:] + l2 * theta)[:, order]
 
-    evaluate = _objective(design, folds, minutes, p, mask, terms)
+    metric = 2.0 * _summed(design, lambda x, y, w: x.T @ (w * x)) + l2 * np.eye(p)
+    found = pb.minimise(evaluate, np.zeros((minutes * 3, p)), np.repeat(mask, 3, axis=0)[:, order], metric[np.ix_(order, order)])
+    return found[:, back].reshape(minutes, 3, p)
 
-    def objective(theta):
-        v = evaluate(theta)
-        return -v[0] + 0.5 * l2 * float(theta.dot(theta)), -v[1:] + l2 * theta
 
-    theta, _ = pb.lbfgs(objective, np.zeros(folds * minutes * 3 * p), max_iter=max_iter)
-    design.unpersist()
-    return theta.reshape(folds, minutes, 3, p) * mask[None, :, None, :]
+def posterior(design: DataFrame, modes: np.ndarray, ks: list[int], series: int, prior_var: float = PRIOR_VAR, cutoff_sd: float = CUTOFF_SD,
+              rho: float = pb.RHO, draws: int = 200, seed: int = 7) -> DataFrame:
+    """Model rows with posterior deviations and draws, from the curvature at the modes of one fold.
+
+    Each task sums the curvature of its games; the sums meet by minute, matrix row by matrix row, and
+    are inverted there.
+    """
+    ship_package(design.sparkSession)
+    own = {k: np.concatenate([np.arange(series * k), np.arange(modes.shape[1] - 5, modes.shape[1])]) for k in ks}
+    sent = design.sparkSession.sparkContext.broadcast({k: t[own[k]] for k, t in zip(ks, modes)})
+
+    def part(batches):
+        kept = [(np.stack(pdf["x"]), pdf["y"].to_numpy(), np.stack(pdf["w"])[:, 0]) for pdf in batches if len(pdf)]
+        for k, theta in sent.value.items() if kept else ():
+            total = sum(pb.curvature(x[:, own[k][:-2]], y, w, theta) for x, y, w in kept)
+            yield pd.DataFrame({"minute": k, "row": np.arange(len(total)), "v": [r[: i + 1].tobytes() for i, r in enumerate(total)]})
+
+    def whole(batches):
+        sums: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for k, i, v in zip(pdf["minute"], pdf["row"], pdf["v"]):
+                if k not in sums:
+                    sums[k] = np.zeros((len(sent.value[k]),) * 2)
+                sums[k][i, : i + 1] += np.frombuffer(v)
+        for k, total in sums.items():
+            # The factorisation reads the lower triangle alone.
+            root = np.linalg.inv(np.linalg.cholesky(total + pb.prior_precision(series, k, prior_var, cutoff_sd, rho)))
+            theta, sd = sent.value[k], np.sqrt((root ** 2).sum(0))
+            values = theta + np.random.default_rng([seed, int(k)]).standard_normal((draws, len(theta))) @ root
+            yield pd.DataFrame({"fold": ["all"], "minute": [k], "beta": [theta[:-2]], "sd": [sd[:-2]], "delta1": [theta[-2]], "delta2": [theta[-1]],
+                                "sd_delta1": [sd[-2]], "sd_delta2": [sd[-1]], "draws": [list(values)]})
+
+    parts = design.select("x", "y", "w").mapInPandas(part, "minute int, row int, v binary")
+    return parts.repartition(len(ks), "minute").mapInPandas(whole, MODEL_SCHEMA)
 
 
 def _dot(a, b):
@@ -179,10 +174,6 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _interval(c: str):
-    return F.percentile(c, F.array(F.lit(0.025), F.lit(0.975)))
-
-
 # ---------------------------------------------------------------- model tables
 
 MODEL_SCHEMA = T.StructType([
@@ -190,19 +181,16 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("sd", T.ArrayType(T.DoubleType())),
     T.StructField("delta1", T.DoubleType()), T.StructField("delta2", T.DoubleType()),
     T.StructField("sd_delta1", T.DoubleType()), T.StructField("sd_delta2", T.DoubleType()),
+    T.StructField("draws", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
 
-def model_rows(fold_names: list[str], fit, series: int, minutes: int = MINUTES) -> list[tuple]:
-    """One row per fold and minute holding the minute's coefficient prefix and statics."""
-    beta, d1, d2, sd_b, sd1, sd2 = fit
-    rows = []
-    for fi, fold in enumerate(fold_names):
-        for k in range(1, minutes + 1):
-            keep = list(range(series * k)) + [-3, -2, -1]
-            rows.append((fold, k, [float(beta[fi, k - 1, j]) for j in keep], [float(sd_b[fi, k - 1, j]) for j in keep],
-                         float(d1[fi, k - 1]), float(d2[fi, k - 1]), float(sd1[fi, k - 1]), float(sd2[fi, k - 1])))
-    return rows
+def model_rows(fold_names: list[str], modes: np.ndarray, ks: list[int], series: int) -> list[tuple]:
+    """One row per fold and minute: the minute's coefficients and cut-offs, without deviations or draws."""
+    return [
+        (fold, k, [*t[: series * k].tolist(), *t[-5:-2].tolist()], None, float(t[-2]), float(t[-1]), None, None, None)
+        for fold, rows in zip(fold_names, modes) for k, t in zip(ks, rows)
+    ]
 
 
 def parameter_rows(models: DataFrame, names: list[str], series: int) -> DataFrame:
@@ -221,25 +209,21 @@ def parameter_rows(models: DataFrame, names: list[str], series: int) -> DataFram
     )
 
 
-def forecast(design: DataFrame, models: DataFrame, series: int, with_uncertainty: bool = False) -> DataFrame:
+def forecast(design: DataFrame, models: DataFrame, series: int) -> DataFrame:
     """Forecasts of design rows ``(fold, game_id, y, x)`` by the models of their fold at every minute.
 
-    The minute model's coefficients are broadcast (their size is set by the model, not the
-    data); the score is a native array expression.  By default the posterior-mean score is
-    used with the unit latent deviation; ``with_uncertainty`` adds the diagonal Laplace
-    variance x'Sx, which overstates the spread of strongly correlated count coefficients.
+    The score at the posterior mode is a native array expression; Spark decides by size whether the
+    models are broadcast.
     """
     rows = design.select("fold", "game_id", "y", "x", F.explode(F.sequence(F.lit(1), F.lit(MINUTES))).alias("minute"))
-    j = rows.join(F.broadcast(models), ["fold", "minute"])
+    j = rows.join(models.select("fold", "minute", "beta", "delta1", "delta2"), ["fold", "minute"])
     n = F.col("minute") * F.lit(series)
-    xk = F.concat(F.slice("x", 1, n), F.slice("x", -3, 3))
-    m = _dot(xk, F.col("beta"))
-    var = _dot(F.transform(xk, lambda v: v * v), F.transform("sd", lambda v: v * v)) if with_uncertainty else F.lit(0.0)
-    scored = j.select("fold", "game_id", "minute", "y", m.alias("m"), F.sqrt(F.lit(1.0) + var).alias("s"), "delta1", "delta2")
+    m = _dot(F.concat(F.slice("x", 1, n), F.slice("x", -3, 3)), F.col("beta"))
+    scored = j.select("fold", "game_id", "minute", "y", m.alias("m"), "delta1", "delta2")
     return scored.select(
         "fold", "game_id", F.col("minute").cast("int"), F.col("y").cast("int").alias("true_outcome"),
         sc.predicted_class(F.col("m"), F.col("delta1"), F.col("delta2")).alias("predicted_outcome"),
-        *sc.class_probabilities(F.col("m"), F.col("delta1"), F.col("delta2"), F.col("s")),
+        *sc.class_probabilities(F.col("m"), F.col("delta1"), F.col("delta2")),
     )
 
 
@@ -264,87 +248,81 @@ def league_design(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAG
     return rows.persist(), design_names(types), len(types) * len(SIDES)
 
 
-def _holdout_fit(spark, data_dir, league, work_dir, chunk: int = 30, max_iter: int = 30, design=None):
-    """Fit the hold-out minute models in chunks of minutes, skipping chunks already stored."""
-    rows, names, series = design or league_design(spark, data_dir, league)
-    train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
-    done = [k for k in range(1, MINUTES + 1) if _exists(spark, f"{work_dir}/models/minute={k}")]
-    if len(done) < MINUTES:
-        fit = fit_ordered_probit(train, 1, series, max_iter=max_iter)
-        stored = model_rows(["all"], fit, series)
-        for start in range(1, MINUTES + 1, chunk):
-            ks = [k for k in range(start, min(start + chunk, MINUTES + 1)) if k not in done]
-            if ks:
-                part = [r for r in stored if r[1] in ks]
-                spark.createDataFrame(part, MODEL_SCHEMA).repartition("minute").write.mode("append").partitionBy("minute").parquet(f"{work_dir}/models")
-    models = spark.read.schema(MODEL_SCHEMA).parquet(f"{work_dir}/models")
-    return rows, names, series, models
-
-
-def write_draws(models: DataFrame, path: str, draws: int = 200, seed: int = 7) -> None:
-    """Posterior draws per minute from the Laplace approximation, generated on the executors."""
-    ship_package(models.sparkSession)
-    def gen(batches):
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                rng = np.random.default_rng([seed, int(r.minute)])
-                mean = np.concatenate([np.asarray(r.beta), [r.delta1, r.delta2]])
-                sd = np.concatenate([np.asarray(r.sd), [r.sd_delta1, r.sd_delta2]])
-                z = rng.standard_normal((draws, mean.size))
-                vals = mean + z * sd
-                yield pd.DataFrame({"minute": r.minute, "draw": np.arange(1, draws + 1), "values": list(vals)})
-
-    models.select("minute", "beta", "sd", "delta1", "delta2", "sd_delta1", "sd_delta2").mapInPandas(
-        gen, "minute int, draw long, values array<double>"
-    ).repartition("minute").write.partitionBy("minute").parquet(path)
-
-
-def fit_minute_models_to(spark: SparkSession, data_dir: str, work_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work_dir)
-    if not _exists(spark, f"{work_dir}/draws"):
-        write_draws(models, f"{work_dir}/draws")
-    return parameter_rows(models, names, series)
+def _stored_design(design: DataFrame) -> DataFrame:
+    """Training rows written once, in parts whose number follows their size, and kept in memory.
+
+    A fit passes over them dozens of times; without their lineage each pass is planned and run at once.
+    """
+    path = new_run_dir(design.sparkSession, "design")
+    design.hint("rebalance").write.parquet(path)
+    return design.sparkSession.read.schema(design.schema).parquet(path).persist()
 
 
-def fit_minute_models(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Training run: 90 ordered-probit models on hold-out training games; posterior summaries."""
-    return fit_minute_models_to(spark, data_dir, new_run_dir(spark, "minute_models"), league)
+def _training(rows: DataFrame) -> DataFrame:
+    return _stored_design(rows.filter(F.col("role") == "train").select("x", "y", F.array(F.lit(1.0)).alias("w")))
+
+
+def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: str, group: int = 45, with_draws: bool = True) -> DataFrame:
+    """The hold-out minute models in ``work_dir``; minutes not stored yet are fitted and stored ``group`` at a time."""
+    path = f"{work_dir}/models"
+    todo = [k for k in range(1, MINUTES + 1) if not _exists(spark, f"{path}/minute={k}")]
+    train = _training(rows) if todo else None
+    for at in range(0, len(todo), group):
+        ks = todo[at : at + group]
+        modes = fit_ordered_probit(train, 1, series, ks)
+        fitted = posterior(train, modes[0], ks, series) if with_draws else spark.createDataFrame(model_rows(["all"], modes, ks, series), MODEL_SCHEMA)
+        fitted.write.mode("append").partitionBy("minute").parquet(path)
+    if train:
+        train.unpersist()
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+
+
+def _fitted(spark: SparkSession, data_dir: str, league: int, model_dir: str | None, job: str):
+    rows, names, series = league_design(spark, data_dir, league)
+    return rows, names, series, stored_models(spark, rows, series, model_dir or new_run_dir(spark, job))
 
 
-def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
-    """Prediction run: stored minute models forecast every test game and minute."""
+def fit_minute_models(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, model_dir: str | None = None) -> DataFrame:
+    """Training run: 90 ordered-probit models on hold-out training games; posterior summaries.
+
+    With a ``model_dir`` that an earlier, stopped run wrote to, only the minutes missing there are fitted.
+    """
+    _, names, series, models = _fitted(spark, data_dir, league, model_dir, "minute_models")
+    return parameter_rows(models, names, series)
+
+
+def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, model_dir: str | None = None) -> DataFrame:
+    """Prediction run: stored minute models forecast every test game and minute.
+
+    ``model_dir`` names the folder of a training run; without it, models are fitted first.
+    """
     work = new_run_dir(spark, "forecast")
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work, design=design)
+    rows, _, series = design or league_design(spark, data_dir, league)
+    models = stored_models(spark, rows, series, model_dir or work, MINUTES, with_draws=False)
     test = rows.filter(F.col("role") == "test").withColumn("fold", F.lit("all"))
-    preds = forecast(test, models, series).drop("fold")
-    return write_predictions(preds, f"{work}/predictions")
+    return write_predictions(forecast(test, models, series).drop("fold"), f"{work}/predictions")
 
 
 # ---------------------------------------------------------------- baselines
 
 def _minute_models_from_svm(weights: np.ndarray, series: int) -> list[tuple]:
-    rows = []
-    for k in range(1, MINUTES + 1):
-        keep = list(range(series * k)) + [-3, -2, -1]
-        rows.append((k, *[[float(weights[0, k - 1, c, j]) for j in keep] for c in range(3)]))
-    return rows
+    return [(k, *([*w[: series * k].tolist(), *w[-3:].tolist()] for w in weights[k - 1])) for k in range(1, MINUTES + 1)]
 
 
 def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
     """Per-minute ordered probit GLM (ridge-stabilised, no minute correlation), train -> test."""
     rows, names, series = design or league_design(spark, data_dir, league)
-    train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
-    fit = fit_ordered_probit(train, 1, series, prior_var=10.0, cutoff_sd=10.0, rho=0.0)
-    models = spark.createDataFrame(model_rows(["all"], fit, series), MODEL_SCHEMA)
+    ks = list(range(1, MINUTES + 1))
+    modes = fit_ordered_probit(_training(rows), 1, series, ks, prior_var=10.0, rho=0.0)
+    models = spark.createDataFrame(model_rows(["all"], modes, ks, series), MODEL_SCHEMA)
     test = rows.filter(F.col("role") == "test").withColumn("fold", F.lit("all"))
-    return forecast(test, models, series, with_uncertainty=False).drop("fold")
+    return forecast(test, models, series).drop("fold")
 
 
 def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
     """Per-minute one-against-rest linear SVMs (squared hinge); the largest margin decides."""
     rows, names, series = design or league_design(spark, data_dir, league)
-    train = rows.filter(F.col("role") == "train").withColumn("w", F.array(F.lit(1.0)))
-    weights = fit_linear_svm(train, 1, series)
+    weights = fit_linear_svm(_training(rows), series)
     models = spark.createDataFrame(_minute_models_from_svm(weights, series), "minute int, w_loss array<double>, w_draw array<double>, w_win array<double>")
     test = rows.filter(F.col("role") == "test").select("game_id", "y", "x", F.explode(F.sequence(F.lit(1), F.lit(MINUTES))).alias("minute"))
     j = test.join(F.broadcast(models), "minute")
@@ -362,7 +340,7 @@ def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEF
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     rows, names, series = design or league_design(spark, data_dir, league)
-    base = _sized(rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label")))
+    base = rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label")).persist()
 
     def one_minute(k: int) -> DataFrame:
         xk = F.concat(F.slice("x", 1, k * series), F.slice("x", -3, 3))
@@ -409,18 +387,21 @@ def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAUL
 
 # ---------------------------------------------------------------- cross-validation
 
-def _fold_fit(spark, design: DataFrame, folds: list[str], series: int, work_dir: str, chunk: int = 32) -> DataFrame:
-    """Fit every fold's minute models (folds in chunks), skipping folds already stored."""
-    for start in range(0, len(folds), chunk):
-        names = folds[start:start + chunk]
-        todo = [f for f in names if not _exists(spark, f"{work_dir}/models/fold={f}")]
-        if not todo:
-            continue
-        weights = F.array(*[F.when((F.col("fold") == f) & (F.col("role") == "train"), 1.0).otherwise(0.0) for f in todo])
-        part = design.filter(F.col("fold").isin(todo) & (F.col("role") == "train")).withColumn("w", weights)
-        fit = fit_ordered_probit(part, len(todo), series)
-        spark.createDataFrame(model_rows(todo, fit, series), MODEL_SCHEMA).write.mode("append").partitionBy("fold").parquet(f"{work_dir}/models")
-    return spark.read.schema(MODEL_SCHEMA).parquet(f"{work_dir}/models")
+def _fold_fit(spark, design: DataFrame, folds: list[str], series: int, work_dir: str, chunk: int = 8) -> DataFrame:
+    """Fit every fold's minute models, ``chunk`` folds at a time, skipping folds already stored in ``work_dir``."""
+    path = f"{work_dir}/models"
+    stored = spark.read.schema(MODEL_SCHEMA).parquet(path) if _exists(spark, path) else None
+    done = {r[0] for r in stored.select("fold").distinct().collect()} if stored else set()
+    todo = [f for f in folds if f not in done]
+    ks = list(range(1, MINUTES + 1))
+    for start in range(0, len(todo), chunk):
+        names = todo[start : start + chunk]
+        weights = F.array(*[(F.col("fold") == f).cast("double") for f in names])
+        part = _stored_design(design.filter(F.col("fold").isin(names) & (F.col("role") == "train")).select("x", "y", weights.alias("w")))
+        modes = fit_ordered_probit(part, len(names), series, ks)
+        spark.createDataFrame(model_rows(names, modes, ks, series), MODEL_SCHEMA).write.mode("append").parquet(path)
+        part.unpersist()
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
 def _fold_brier(preds: DataFrame, fold_type: str) -> DataFrame:
@@ -428,9 +409,12 @@ def _fold_brier(preds: DataFrame, fold_type: str) -> DataFrame:
     return out
 
 
-def leave_one_team_out_evaluation(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Per team: minute models refitted without its games forecast its games; Brier per minute."""
-    work = new_run_dir(spark, "leave_one_team_out")
+def leave_one_team_out_evaluation(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, work_dir: str | None = None) -> DataFrame:
+    """Per team: minute models refitted without its games forecast its games; Brier per minute.
+
+    With the ``work_dir`` of a stopped run, only folds missing there are fitted.
+    """
+    work = work_dir or new_run_dir(spark, "leave_one_team_out")
     rows, names, series = league_design(spark, data_dir, league)
     teams = read_matches(spark, data_dir, league=league, columns=["home_team_api_id", "away_team_api_id"])
     games = rows.select("game_id").join(teams.withColumnRenamed("id", "game_id"), "game_id")
@@ -442,9 +426,12 @@ def leave_one_team_out_evaluation(spark: SparkSession, data_dir: str, league: in
     return _fold_brier(preds, "long")
 
 
-def temporal_backtest(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Train on earlier seasons, forecast the next; imputation and scaling fitted on training games."""
-    work = new_run_dir(spark, "temporal_backtest")
+def temporal_backtest(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, work_dir: str | None = None) -> DataFrame:
+    """Train on earlier seasons, forecast the next; imputation and scaling fitted on training games.
+
+    With the ``work_dir`` of a stopped run, only folds missing there are fitted.
+    """
+    work = work_dir or new_run_dir(spark, "temporal_backtest")
     matches, ratings = league_inputs(spark, data_dir, league)
     raw = features_of(matches, ratings)[0].persist()
     seasons = matches.select(F.col("id").alias("game_id"), "season")
@@ -473,16 +460,15 @@ def temporal_backtest(spark: SparkSession, data_dir: str, league: int = DEFAULT_
 
 # ---------------------------------------------------------------- posterior summaries
 
-def _draw_values(spark: SparkSession, work_dir: str, names: list[str], series: int) -> DataFrame:
-    """``(minute, draw, parameter, value)`` from the stored draw arrays."""
-    draws = spark.read.parquet(f"{work_dir}/draws")
+def _draw_values(models: DataFrame, names: list[str], series: int) -> DataFrame:
+    """``(minute, draw, parameter, value)`` from the draws of stored models."""
     name_rows = [(k, minute_names(names, series, k)) for k in range(1, MINUTES + 1)]
-    names_df = spark.createDataFrame(name_rows, "minute int, names array<string>")
-    j = draws.join(F.broadcast(names_df), "minute")
-    return j.select("minute", "draw", F.inline(F.arrays_zip(F.col("names").alias("parameter"), F.col("values").alias("value"))))
+    names_df = models.sparkSession.createDataFrame(name_rows, "minute int, names array<string>")
+    j = models.select("minute", F.posexplode("draws").alias("draw", "values")).join(F.broadcast(names_df), "minute")
+    return j.select("minute", (F.col("draw") + 1).cast("long").alias("draw"), F.inline(F.arrays_zip(F.col("names").alias("parameter"), F.col("values").alias("value"))))
 
 
-def summarize(values: DataFrame, burn_in: int = 0, thin: int = 10) -> DataFrame:
+def summarize(values: DataFrame, burn_in: int = 0, thin: int = 1) -> DataFrame:
     """Mean, exact 95% interval and mean / sd per minute and parameter over thinned draws after burn-in."""
     kept = values.filter((F.col("draw") > burn_in) & (((F.col("draw") - burn_in - 1) % thin) == 0))
     q = F.percentile("value", F.array(F.lit(0.025), F.lit(0.975)))
@@ -509,59 +495,41 @@ def geweke(values: DataFrame, first: float = 0.1, last: float = 0.5) -> DataFram
     return agg.select("minute", "parameter", z.alias("z"), (F.abs(z) < 1.96).alias("converged"))
 
 
-def summarize_draws(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, burn_in: int = 0, thin: int = 10) -> DataFrame:
-    """Posterior summaries per minute and parameter from the stored draws of a training run."""
-    work = new_run_dir(spark, "minute_models")
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work)
-    write_draws(models, f"{work}/draws")
-    return summarize(_draw_values(spark, work, names, series), burn_in, thin)
-
+def summarize_draws(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, burn_in: int = 0, thin: int = 1, model_dir: str | None = None) -> DataFrame:
+    """Posterior summaries per minute and parameter from the stored draws of a training run.
 
-def geweke_diagnostic(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Geweke convergence statistic per minute and parameter of the stored draws."""
-    work = new_run_dir(spark, "minute_models")
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work)
-    write_draws(models, f"{work}/draws")
-    return geweke(_draw_values(spark, work, names, series))
+    Stored draws are independent, so all are used unless the caller asks otherwise.
+    """
+    _, names, series, models = _fitted(spark, data_dir, league, model_dir, "minute_models")
+    return summarize(_draw_values(models, names, series), burn_in, thin)
 
 
-def _hash_uniform(*cols) -> F.Column:
-    """A uniform number in (0, 1) from a 64-bit hash of the columns: layout-independent randomness."""
-    h = F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double")
-    return (h + F.lit(0.5)) / F.lit(float(1 << 52))
+def geweke_diagnostic(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, model_dir: str | None = None) -> DataFrame:
+    """Geweke convergence statistic per minute and parameter of the stored draws."""
+    _, names, series, models = _fitted(spark, data_dir, league, model_dir, "minute_models")
+    return geweke(_draw_values(models, names, series))
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, draws: int = 1000, seed: int = 13) -> DataFrame:
-    """Equal-tailed 95% interval of each class probability per test game and minute from posterior draws.
+def forecast_intervals(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, model_dir: str | None = None) -> DataFrame:
+    """Equal-tailed 95% interval of each class probability per test game and minute over the posterior draws.
 
-    Under the diagonal Laplace posterior the score of a design row is normal with mean x.mu and
-    variance x^2.sd^2, so each draw samples the score and both cut-offs (Box-Muller on hashed
-    uniforms, reproducible for any layout) instead of all coefficients.
+    The draws of all minute models, whose size the model fixes, are sent to all tasks.
     """
-    work = new_run_dir(spark, "forecast_intervals")
-    rows, names, series, models = _holdout_fit(spark, data_dir, league, work)
-    test = rows.filter(F.col("role") == "test").select("game_id", "x", F.explode(F.sequence(F.lit(1), F.lit(MINUTES))).alias("minute"))
-    j = test.join(F.broadcast(models.drop("fold")), "minute")
-    xk = F.concat(F.slice("x", 1, F.col("minute") * F.lit(series)), F.slice("x", -3, 3))
-    base = j.select("game_id", "minute", _dot(xk, F.col("beta")).alias("mu"),
-                    F.sqrt(_dot(F.transform(xk, lambda v: v * v), F.transform("sd", lambda v: v * v))).alias("sm"),
-                    "delta1", "delta2", "sd_delta1", "sd_delta2")
-    d = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
-
-    def normal(i):
-        u1 = _hash_uniform(F.col("game_id"), F.col("minute"), F.col("draw"), F.lit(seed), F.lit(2 * i))
-        u2 = _hash_uniform(F.col("game_id"), F.col("minute"), F.col("draw"), F.lit(seed), F.lit(2 * i + 1))
-        return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * np.pi) * u2)
-
-    m = F.col("mu") + F.col("sm") * normal(0)
-    c1 = F.col("delta1") + F.col("sd_delta1") * normal(1)
-    c2 = F.col("delta2") + F.col("sd_delta2") * normal(2)
-    lo, hi = F.least(c1, c2), F.greatest(c1, c2)
-    probs = d.select("game_id", "minute", *sc.class_probabilities(m, lo, hi))
-    agg = probs.groupBy("game_id", "minute").agg(_interval("prob_loss").alias("l"), _interval("prob_draw").alias("dr"), _interval("prob_win").alias("w"))
-    return agg.select(
-        "game_id", F.col("minute").cast("int"),
-        F.col("l")[0].alias("prob_loss_lower"), F.col("l")[1].alias("prob_loss_upper"),
-        F.col("dr")[0].alias("prob_draw_lower"), F.col("dr")[1].alias("prob_draw_upper"),
-        F.col("w")[0].alias("prob_win_lower"), F.col("w")[1].alias("prob_win_upper"),
-    )
+    rows, _, series, models = _fitted(spark, data_dir, league, model_dir, "forecast_intervals")
+    stored = models.select("minute", "draws").toArrow()
+    draws = {k.as_py(): d.values.flatten().to_numpy().reshape(len(d), -1) for k, d in zip(stored["minute"], stored["draws"])}
+    sent = spark.sparkContext.broadcast(draws)
+    columns = [f"prob_{c}_{end}" for c in ("loss", "draw", "win") for end in ("lower", "upper")]
+
+    def run(batches):
+        for pdf in batches:
+            for at in range(0, len(pdf), 1000):
+                x, ids = np.stack(pdf["x"][at : at + 1000]), pdf["game_id"][at : at + 1000].to_numpy()
+                for k, theta in sent.value.items():
+                    m = np.concatenate([x[:, : series * k], x[:, -3:]], axis=1) @ theta[:, :-2].T
+                    below = [pb.norm_cdf(np.sort(theta[:, -2:], axis=1)[:, c] - m) for c in (0, 1)]
+                    bounds = [np.quantile(v, (0.025, 0.975), axis=1) for v in (below[0], below[1] - below[0], 1.0 - below[1])]
+                    yield pd.DataFrame({"game_id": ids, "minute": k, **dict(zip(columns, np.concatenate(bounds)))})
+
+    test = rows.filter(F.col("role") == "test").select("game_id", "x")
+    return test.mapInPandas(run, "game_id long, minute int, " + ", ".join(f"{c} double" for c in columns))

@@ -88,11 +88,11 @@ def _statics_first(p: int) -> np.ndarray:
 
 
 def fit_ordered_probit(design: DataFrame, folds: int, series: int, ks: list[int], minutes: int = MINUTES, prior_var: float = PRIOR_VAR,
-                       cutoff_sd: float = CUTOFF_SD, rho: float = pb.RHO) -> np.ndarray:
+                       cutoff_sd: float = CUTOFF_SD, rho: float = pb.RHO, tol: float = 1e-6) -> np.ndarray:
     """Posterior modes of the ordered-probit models of the minutes ``ks``, shaped (folds, minutes, P + 2).
 
     ``design`` has ``x`` (design vector), ``y`` (-1, 0, 1) and ``w`` (training weight per fold). The last
-    two parameters are the cut-offs. A model that does not converge raises an error.
+    two parameters are the cut-offs. A model that does not converge to ``tol`` raises an error.
     """
     p = series * minutes + 3
     mask = pb.minute_masks(series, minutes)[np.array(ks) - 1]
@@ -112,7 +112,7 @@ def fit_ordered_probit(design: DataFrame, folds: int, series: int, ks: list[int]
     metric = _summed(design, lambda x, y, w, t: pb.curvature(x, y, w.max(axis=1), t), start[0])
     metric += pb.prior_precision(series, minutes, prior_var, cutoff_sd, rho)
     used = np.concatenate([mask, np.ones((len(ks), 2))], axis=1)
-    found = pb.minimise(evaluate, start[:, order], np.tile(used, (folds, 1))[:, order], metric[np.ix_(order, order)])
+    found = pb.minimise(evaluate, start[:, order], np.tile(used, (folds, 1))[:, order], metric[np.ix_(order, order)], tol)
     return found[:, back].reshape(folds, len(ks), p + 2)
 
 
@@ -398,7 +398,8 @@ def _fold_fit(spark, design: DataFrame, folds: list[str], series: int, work_dir:
         names = todo[start : start + chunk]
         weights = F.array(*[(F.col("fold") == f).cast("double") for f in names])
         part = _stored_design(design.filter(F.col("fold").isin(names) & (F.col("role") == "train")).select("x", "y", weights.alias("w")))
-        modes = fit_ordered_probit(part, len(names), series, ks)
+        # A mode within a small part of its posterior deviation serves point forecasts.
+        modes = fit_ordered_probit(part, len(names), series, ks, tol=1e-4)
         spark.createDataFrame(model_rows(names, modes, ks, series), MODEL_SCHEMA).write.mode("append").parquet(path)
         part.unpersist()
     return spark.read.schema(MODEL_SCHEMA).parquet(path)

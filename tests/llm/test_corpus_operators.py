@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc
+from touchline.llm import jaccard_join, language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc
 from touchline.llm.jaccard_join import near_duplicate_groups
 from touchline.llm.tables import Workspace, connected_components
 
@@ -65,6 +65,18 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_links_to_pivots_count_for_all_members(spark, monkeypatch):
+    """Texts of equal size and prefix of which only one, not the first of them, is near an earlier text."""
+    monkeypatch.setattr(jaccard_join, "shingle_counts", lambda docs, text, width, counters: np.zeros(counters, np.int32))  # shingles go by hash alone
+    rng, rows = random.Random(7), []
+    for k in range(0, 360, 3):
+        own = [f"w{k}x{rng.randrange(10**6)}" for _ in range(9)]
+        rows += [(k, " ".join([*own, "more"])), (k + 1, " ".join([*own[:8], "other"])), (k + 2, " ".join(own))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(table).collect()}
+    assert found == {k: k - 2 if k % 3 == 2 else k for k in range(360)}
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(k, k + 1) for k in range(10, 30)] + [(1, k) for k in range(2, 9)] + [(5, 5), (1, 2), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "test"))

@@ -9,9 +9,10 @@ order of all shingles, two such sets share an element of their prefixes, the fir
 3. filters group pairs by size and expands the rest to their members, which are compared by whole sets.
 
 A dense cluster of n near copies has about n * n links. They are not listed: every member is first
-compared with one pivot of each element it shares, and only members that are still apart after that
-are compared with the others, behind a bound on the sets' difference taken from small bit vectors.
-The bound never rejects a true link, so the components are exact.
+compared with one pivot of each element it shares or with the first member of its group, and only
+members that are still apart after that are compared with the others, behind a bound on the sets'
+difference taken from small bit vectors. The bound never rejects a true link,
+so the components are exact.
 """
 
 from __future__ import annotations
@@ -170,14 +171,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     found = connected_components(links, work)
 
     # Second comparisons: members that lie apart from the pivot's component, with all others of their bucket.
+    # The pivot is among the others for members that it was not compared with (``met``): of other groups it met only the leaders.
     together = nodes.join(found, "node", "left").select("node", "leader", "members", "n_shingles", F.coalesce("component", "node").alias("component"))
-    inside = together.where("members > 1").select(F.col("leader").alias("element"), F.lit(1).alias("kind"), F.col("leader").alias("pivot"), "node", "n_shingles", "component")
-    across = shared.join(together, "leader").select("element", F.lit(0).alias("kind"), "pivot", "node", "n_shingles", "component")
+    inside = together.where("members > 1").select(F.col("leader").alias("element"), F.lit(1).alias("kind"), F.col("leader").alias("pivot"), "node", "n_shingles", "component", F.lit(True).alias("met"))
+    across = shared.join(together, "leader").select("element", F.lit(0).alias("kind"), "pivot", "node", "n_shingles", "component", F.col("leader").isin(F.col("node"), F.col("pivot")).alias("met"))
     rows = inside.unionByName(across)
     middle = together.select(F.col("node").alias("pivot"), F.col("component").alias("center"))
     rows = work.store(rows.join(middle, "pivot"))
     strays = rows.where("component <> center")
-    rows = rows.where("node <> pivot").join(strays.select("element", "kind").distinct(), ["element", "kind"], "left_semi")
+    rows = rows.join(strays.select("element", "kind").distinct(), ["element", "kind"], "left_semi")
     bits = sets.select("node", "bits")
     x, y = strays.join(bits, "node").alias("x"), rows.join(bits, "node").alias("y")
     differing = sum((F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BITS)), F.lit(0))
@@ -186,6 +188,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         (F.col("x.element") == F.col("y.element"))
         & (F.col("x.kind") == F.col("y.kind"))
         & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("x.met") | (F.col("y.node") != F.col("y.pivot")))
         & ((F.col("y.component") == F.col("y.center")) | (F.col("x.node") < F.col("y.node")))
         & near(F.col("x.n_shingles"), F.col("y.n_shingles"))
         & ((100 + percent) * differing <= (100 - percent) * both)

@@ -127,6 +127,19 @@ def test_widespread_lines_go_and_copies_stay(spark, monkeypatch, shipped):
     assert found == {d: (t.replace("\n  Accept all ", ""), 1) if d < 8 else (t, 0) for d, t, *_ in rows}
 
 
+@pytest.mark.parametrize("shipped", [10, 0])
+def test_widespread_lines_go_whatever_their_share(spark, monkeypatch, shipped):
+    monkeypatch.setattr(line_spread, "SHIPPED_LINES", shipped)
+    rng = random.Random(2)
+    notice, rows = sentence(rng, 60), []
+    for k in range(12):
+        own = sentence(rng, 40 if k else 3)
+        rows.append((k, f"{notice}\n\n{own}", f"s{k}", own))
+    table = spark.createDataFrame([r[:3] for r in rows] + [(20, f"{notice}\n \n", "s1")], "doc_id long, text string, source string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_spread.remove_widespread_lines(table).collect()}
+    assert found == {**{k: ("\n" + own, 1) for k, _, _, own in rows}, 20: (f"{notice}\n \n", 0)}
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 

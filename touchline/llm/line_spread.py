@@ -36,42 +36,37 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact)
 
 
-def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10, most_removed: float = 0.5) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with the lines that at least ``min_sites`` sites share taken out of the text.
 
-    Lines compare without surrounding white space; blank lines stay. Where the shared lines make up
-    more than ``most_removed`` of a text's characters, the document is itself a copy rather than a page
-    with boilerplate: its text stays whole, for a document-level operator to judge. Adds
-    ``removed_lines``, the count taken out. Null and empty texts return as they are. Ids are unique;
+    Lines compare without surrounding white space; blank lines stay. Shared lines go
+    whatever their part of a text is. Only a text without any line of its own is itself a copy rather than
+    a page with boilerplate: it stays whole, for a document-level operator to judge. Of a copy that was
+    edited, the edited lines are its own, and they alone stay. Adds ``removed_lines``, the count taken out. Null and empty texts return as they are. Ids are unique;
     a row with a null id keeps its text. Rows and all other columns stay.
     """
     work = Workspace(docs.sparkSession, "line-spread")
     split = F.posexplode(F.split(text, "\n")).alias("at", "raw")
-    lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), F.col(site).cast("string").alias("site"), F.length(text).alias("_chars"), split)
-    lines = lines.where(_trimmed("raw") != "").select("_doc", "site", "_chars", "at", F.xxhash64(_trimmed("raw")).alias("line"), F.length("raw").alias("length"))
+    lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), F.col(site).cast("string").alias("site"), split)
+    lines = lines.where(_trimmed("raw") != "").select("_doc", "site", "at", F.xxhash64(_trimmed("raw")).alias("line"))
     spread = work.store(widespread_lines(lines.select("line", "site"), min_sites))
     if spread.count() <= SHIPPED_LINES:
-        return _removed_in_place(docs, text, doc_id, np.sort(spread.toPandas()["line"].to_numpy(np.int64)), most_removed)
-    marked = (
-        lines.join(spread, "line", "left_semi")
-        .groupBy("_doc")
-        .agg(F.collect_set("at").alias("_cut"), F.sum("length").alias("_length"), F.first("_chars").alias("_chars"))
-        .where(F.col("_length") <= most_removed * F.col("_chars"))
-        .select("_doc", "_cut")
-    )
+        return _removed_in_place(docs, text, doc_id, np.sort(spread.toPandas()["line"].to_numpy(np.int64)))
+    marked = lines.join(spread, "line", "left_semi").groupBy("_doc").agg(F.collect_set("at").alias("_cut"))
     joined = docs.join(work.store(marked), F.col(doc_id) == F.col("_doc"), "left")
     kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_cut", i))
     return _with_text(joined, docs.columns, text, F.col("_cut").isNotNull(), kept, F.size("_cut"))
 
 
 def _with_text(rows: DataFrame, columns: list[str], text: str, changed: Column, kept: Column, removed: Column) -> DataFrame:
+    changed = changed & F.exists(kept, lambda x: _trimmed(x) != "")
     return rows.select(
         *(F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in columns if c != "removed_lines"),
         F.when(changed, removed).otherwise(0).alias("removed_lines"),
     )
 
 
-def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarray, most_removed: float) -> DataFrame:
+def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarray) -> DataFrame:
     """Look every line up in a sorted array of shared lines, without moving any text."""
     shared = docs.sparkSession.sparkContext.broadcast(spread)
 
@@ -86,8 +81,7 @@ def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarra
 
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     rows = docs.withColumn("_cut", is_spread(F.transform(lines, lambda x: F.xxhash64(_trimmed(x)))))
-    length = F.aggregate(F.zip_with(lines, "_cut", lambda x, cut: F.when(cut, F.length(x)).otherwise(0)), F.lit(0), lambda total, n: total + n)
-    changed = F.col(doc_id).isNotNull() & (length > 0) & (length <= most_removed * F.length(text))
+    changed = F.col(doc_id).isNotNull() & F.array_contains("_cut", True)
     return _with_text(rows, docs.columns, text, changed, F.filter(lines, lambda x, i: ~F.col("_cut")[i]), F.size(F.filter("_cut", lambda cut: cut)))
 
 

@@ -140,6 +140,13 @@ def test_widespread_lines_go_whatever_their_share(spark, monkeypatch, shipped):
     assert found == {**{k: ("\n" + own, 1) for k, _, _, own in rows}, 20: (f"{notice}\n \n", 0)}
 
 
+@pytest.mark.parametrize(("sites", "least"), [(2, 3), (5, 3), (20, 5), (60, 10)])
+def test_widespread_depends_on_the_number_of_sites(spark, sites, least):
+    rows = [(k, f"own {k}" + "\nshared" * (k < least) + "\nrarer" * (k < least - 1), f"s{k}") for k in range(sites)]
+    found = line_spread.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {k: t.replace("\nshared", "") if sites >= least else t for k, t, _ in rows}
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 

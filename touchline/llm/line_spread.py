@@ -36,9 +36,15 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact)
 
 
-def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10) -> DataFrame:
+def least_sites(docs: DataFrame, site: str) -> int:
+    """How many sites make a line widespread: a quarter of the distinct sites, but at least 3 and at most 10."""
+    return min(max(-(-docs.select(F.col(site).cast("string").alias("site")).where("site is not null").distinct().count() // 4), 3), 10)
+
+
+def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int | None = None) -> DataFrame:
     """``docs`` with the lines that at least ``min_sites`` sites share taken out of the text.
 
+    Without ``min_sites``, a quarter of the table's distinct sites is enough, but no fewer than 3 and no more than 10.
     Lines compare without surrounding white space; blank lines stay. Shared lines go
     whatever their part of a text is. Only a text without any line of its own is itself a copy rather than
     a page with boilerplate: it stays whole, for a document-level operator to judge. Of a copy that was
@@ -46,6 +52,7 @@ def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     a row with a null id keeps its text. Rows and all other columns stay.
     """
     work = Workspace(docs.sparkSession, "line-spread")
+    min_sites = least_sites(docs, site) if min_sites is None else min_sites
     split = F.posexplode(F.split(text, "\n")).alias("at", "raw")
     lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), F.col(site).cast("string").alias("site"), split)
     lines = lines.where(_trimmed("raw") != "").select("_doc", "site", "at", F.xxhash64(_trimmed("raw")).alias("line"))
@@ -86,5 +93,5 @@ def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarra
 
 
 def documents_without_widespread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the lines removed that ten or more sources share."""
+    """Every document with the lines removed that many sources share: a quarter of them, at least 3 and at most 10."""
     return remove_widespread_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "text", "source", "removed_lines")

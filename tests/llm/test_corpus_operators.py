@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard_join, language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc
+from touchline.llm import jaccard_join, language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc, words
 from touchline.llm.jaccard_join import near_duplicate_groups
 from touchline.llm.tables import Workspace, connected_components
 
@@ -204,6 +204,31 @@ def test_leaks_edited_and_whole(spark, empty):
     assert latent_leaks.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_complete_copies_need_no_near_vector(spark, monkeypatch):
+    monkeypatch.setattr(latent_leaks, "LEAST_COSINE", 2.0)  # no vector is near enough
+    rng = random.Random(8)
+    items = [(k, sentence(rng, n)) for k, n in enumerate([1, 3, 9, 20, 33, 60])]
+    rows = [(10 * at + k, f"{sentence(rng, at)} {text} {sentence(rng, 50)}" if at else text) for k, text in items for at in (0, 7, 16, 41)]
+    rows += [(1000 + k, " ".join(text.split()[:-1]) + " other") for k, text in items]
+    items.append((6, "Éai éonleeau ènreré évivi éauxouai"))
+    rows += [(10 * at + 6, f"before {items[6][1].upper()} after") for at in (0, 7, 16, 41)]
+    found = latent_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 * at + k, k) for k, _ in items for at in (0, 7, 16, 41)}
+
+
+def test_gram_matrix_holds_all_passages(spark, texts, docs):
+    idf = np.linspace(0.1, 1, 1 << 10, dtype=np.float32)
+    expected = np.zeros((latent_leaks.DIMENSIONS,) * 2)
+    for text in filter(words_of, texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        slot, weight = latent_leaks._weights(words.shingle_hashes(data, np.array([0, len(data)]), 1)[1], idf)
+        for at in range(0, len(slot), latent_leaks.HALF_PASSAGE):
+            x = np.bincount(slot[at : at + latent_leaks.HALF_PASSAGE], weight[at : at + latent_leaks.HALF_PASSAGE], latent_leaks.DIMENSIONS)
+            own = np.flatnonzero(x)
+            expected[np.ix_(own, own)] += np.outer(x[own], x[own]) / (x @ x)
+    assert np.allclose(latent_leaks.passage_gram(docs.select("text"), idf), expected, rtol=1e-3, atol=1e-4)
+
+
 def test_languages_held_out(spark, docs):
     rng = random.Random(2)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))

@@ -1,9 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Passages of words become TF-IDF vectors in hashed dimensions. A randomised singular value
-decomposition, computed by Spark over a sample of passages and the benchmark itself, gives a latent
-space. Every passage of every text is compared there with every benchmark item by cosine, and each
-candidate is then checked on its words: the longest common subsequence must cover most of the item,
+decomposition of the passages of all texts and of the benchmark, whose Gram matrix Spark adds up in one
+scan, gives a latent space. Every passage of every text is compared there with every benchmark item by
+cosine. Complete copies are also looked up by a run of the item's rarest words, so they are candidates
+wherever they begin and whatever surrounds them. Each candidate is then checked on its words: the longest common subsequence must cover most of the item,
 and the words that carry its answer must be present. Edited and re-ordered copies pass these checks;
 texts that only share common words do not.
 """
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm import words
 from touchline.llm.jaccard_join import shingle_counts
-from touchline.llm.tables import Workspace
+from touchline.session import ship_package
 
 DIMENSIONS = 1 << 12
 LATENT = 128
-SAMPLE_DOCS = 1000
+GRAM_ROWS = 8
 COUNTERS = 1 << 20
 HALF_PASSAGE = 16
 BLOCK_BYTES = 1 << 19
@@ -32,16 +33,22 @@ ITEMS_PER_SCAN = 20_000
 LEAST_COSINE = 0.35
 LEAST_COMMON = 0.6
 SHORT_ITEM = 8
+RUN_WORDS = 4
+RUN_SLOTS_BITS = 20
 
 
 @dataclass
 class Items:
-    """A bounded block of benchmark items with their words, answer words and latent vectors."""
+    """A bounded block of benchmark items with their words, answer words and latent vectors.
+
+    ``runs`` holds, by number of words and code, the items that a run of words stands for and its place in them.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
     answers: list[np.ndarray]
     vectors: np.ndarray
+    runs: dict[int, dict[int, list[tuple[int, int]]]]
 
 
 def _idf(counts: np.ndarray) -> np.ndarray:
@@ -76,43 +83,78 @@ def _half_vectors(hashes: np.ndarray, start: np.ndarray, idf: np.ndarray, space:
     return total
 
 
-def latent_space(texts: DataFrame, idf: np.ndarray, work: Workspace, rounds: int = 2, seed: int = 0) -> np.ndarray:
-    """``DIMENSIONS`` x ``LATENT`` leading right singular vectors of the TF-IDF passages of a bounded table.
-
-    Each round multiplies a random block by the passages' Gram matrix: tasks multiply their own passages,
-    and sums of fixed size meet on the driver, which makes them orthogonal.
+def _add_gram(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_rows: int, idf: np.ndarray) -> None:
+    """Add the products of all word pairs within each half passage, scaled to length one, to the upper triangle."""
+    start, _ = _half_passages(rows, n_rows)
+    passage = np.repeat(np.arange(len(start)), np.diff(start, append=len(rows)))
+    slot, weight = _weights(hashes, idf)
+    plain = np.bincount(passage, weight * weight, len(start))
+    square = plain.copy()
+    for k in range(1, HALF_PASSAGE):
+        same = np.flatnonzero((slot[k:] == slot[:-k]) & (passage[k:] == passage[:-k]))
+        np.add.at(square, passage[same], 2.0 * weight[same] * weight[same + k])
+    scale = np.where(square > 1e-6 * plain, 1 / np.sqrt(np.maximum(square, 1e-12)), 0)
+    weight = (weight * scale[passage]).astype(np.float32)
+    for k in range(min(HALF_PASSAGE, len(rows))):
+        one = np.flatnonzero(passage[k:] == passage[: len(rows) - k])
+        a, b = slot[one], slot[one + k]
+        # An entry of the diagonal stands for itself and its mirror image, as do all others.
+        np.add.at(total, np.minimum(a, b) * DIMENSIONS + np.maximum(a, b), weight[one] * weight[one + k] * np.float32(1 if k else 0.5))
+
+
+def passage_gram(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """``DIMENSIONS`` x ``DIMENSIONS`` Gram matrix of the TF-IDF half passages of all texts (one column).
+
+    There are as many tasks as cores, since each sends a whole matrix; Spark adds these up by rows.
     """
-    texts = work.store(texts.repartition(8))
-    block = np.linalg.qr(np.random.default_rng(seed).normal(size=(DIMENSIONS, LATENT + 16)))[0]
-    shared = work.spark.sparkContext.broadcast(idf)
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        sent = work.spark.sparkContext.broadcast(basis.astype(np.float32))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sent.value.shape, np.float32)
-            for batch in batches:
-                for _, _, data, offsets in words.column_blocks(batch.column(0), BLOCK_BYTES // 4):
-                    rows, hashes = words.shingle_hashes(data, offsets, 1)
-                    if not len(rows):
-                        continue
-                    start, _ = _half_passages(rows, len(offsets) - 1)
-                    passage = np.repeat(np.arange(len(start)), np.diff(start, append=len(rows)))
-                    slot, weight = _weights(hashes, shared.value)
-                    x = np.bincount(passage * DIMENSIONS + slot, weight, minlength=len(start) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.float32)
-                    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
-                    total += x.T @ (x @ sent.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        parts = texts.mapInArrow(run, "part binary").toLocalIterator()
-        return sum((np.frombuffer(p.part, np.float32).reshape(basis.shape).astype(float) for p in parts), np.zeros(basis.shape))
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(idf)
+    schema, names = "part int, sums binary", ["part", "sums"]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(DIMENSIONS * DIMENSIONS)
+        for batch in batches:
+            for _, _, data, offsets in words.column_blocks(batch.column(0)):
+                rows, hashes = words.shingle_hashes(data, offsets, 1)
+                if len(rows):
+                    _add_gram(total, rows, hashes, len(offsets) - 1, shared.value)
+        for k, part in enumerate(total.reshape(-1, GRAM_ROWS * DIMENSIONS)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.astype(np.float32).tobytes()], pa.binary())], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
+        for k, part in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.astype(np.float32).tobytes()], pa.binary())], names)
+
+    result = np.zeros((DIMENSIONS, DIMENSIONS), np.float32)
+    for row in texts.coalesce(context.defaultParallelism).mapInArrow(multiply, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+        result[row.part * GRAM_ROWS : (row.part + 1) * GRAM_ROWS] = np.frombuffer(row.sums, np.float32).reshape(GRAM_ROWS, -1)
+    return result + result.T
 
+
+def latent_space(gram: np.ndarray, rounds: int = 6, seed: int = 0) -> np.ndarray:
+    """``DIMENSIONS`` x ``LATENT`` leading right singular vectors of the passages with this Gram matrix."""
+    block = np.linalg.qr(np.random.default_rng(seed).normal(size=(DIMENSIONS, LATENT + 16)))[0]
+    product = lambda basis: (gram @ basis.astype(np.float32)).astype(float)
     for _ in range(rounds):
         block = np.linalg.qr(product(block))[0]
     values, turn = np.linalg.eigh(block.T @ product(block))
     return (block @ turn[:, np.argsort(-values)[:LATENT]]).astype(np.float32)
 
 
+def _run_codes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One number for every run of ``width`` words."""
+    n = max(len(hashes) - width + 1, 0)
+    code = np.zeros(n, np.uint64)
+    for k in range(width):
+        code = words.mix(code + hashes[k : k + n])
+    return code
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
 
@@ -122,7 +164,7 @@ def read_items(benchmark: pa.Table, idf: np.ndarray, space: np.ndarray) -> Items
 
     Null and blank items are left out.
     """
-    found = Items([], [], [], np.zeros((0, space.shape[1]), np.float32))
+    found = Items([], [], [], np.zeros((0, space.shape[1]), np.float32), {})
     vectors = []
     hashed = lambda text: words.shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), 1)[1]
     for key, text, answer in zip(*(benchmark[c].to_pylist() for c in ("item_id", "text", "answer"))):
@@ -135,6 +177,9 @@ def read_items(benchmark: pa.Table, idf: np.ndarray, space: np.ndarray) -> Items
         stated = hashed(answer or "")
         found.answers.append(np.unique(stated if len(stated) else own[np.argsort(-abs(weight), kind="stable")[: max(len(own) // 4, 1)]]))
         vectors.append(weight @ space[slot])
+        width = min(len(own), RUN_WORDS)
+        rarest = int(np.argmax(np.convolve(abs(weight), np.ones(width), "valid")))
+        found.runs.setdefault(width, {}).setdefault(int(_run_codes(own, width)[rarest]), []).append((len(found.ids) - 1, rarest))
     if vectors:
         found.vectors = _unit(np.array(vectors, np.float32))
     return found
@@ -154,25 +199,39 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def complete_copies(items: Items, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First word and item of every place where all words of an item stand in order."""
+    for width, runs in items.runs.items():
+        codes = _run_codes(hashes, width)
+        taken = np.zeros(1 << RUN_SLOTS_BITS, bool)
+        shift = np.uint64(64 - RUN_SLOTS_BITS)
+        taken[np.array(list(runs), np.uint64) >> shift] = True
+        at = np.flatnonzero(taken[codes >> shift])
+        for place, code in zip(at.tolist(), codes[at].tolist()):
+            for q, offset in runs.get(code, ()):
+                begin = place - offset
+                if begin >= 0 and np.array_equal(hashes[begin : begin + len(items.words[q])], items.words[q]):
+                    yield begin, q
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", answer: str | None = None) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, cosine, common, first_word, last_word.
 
+    ``cosine`` is 1 for a complete copy that only the look-up by words found.
     ``common`` is the share of the item's words in the longest common subsequence with the passage
     from ``first_word`` to ``last_word``. At least ``LEAST_COMMON`` is needed, and all of an item under
     ``SHORT_ITEM`` words, along with half of the answer's words. Null and empty texts hold nothing.
     Repeated rows are found each; a null document id is reported as null. An empty table on either
     side gives an empty result. A large benchmark is searched in blocks of ``ITEMS_PER_SCAN``.
     """
-    spark = docs.sparkSession
-    work = Workspace(spark, "latent-leaks")
-    counts = shingle_counts(docs, text, 1, COUNTERS)
+    ship_package(docs.sparkSession)
+    # Words are hashed without regard to the case of A-Z only; lower() folds all other letters.
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.lower(text).alias("text"))
+    counts = shingle_counts(rows, "text", 1, COUNTERS)
     idf = _idf(counts)
-    items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer"))
-    n_docs, n_items = docs.count(), items.count()
-    part = lambda rows, key, n, total: rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < min(1.0, n / max(total, 1)) * (1 << 30))
-    sample = part(docs, doc_id, SAMPLE_DOCS, n_docs).select(F.col(text).alias("text")).unionByName(part(items, "item_id", SAMPLE_DOCS, n_items).select("text"))
-    space = latent_space(sample, idf, work)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text))
+    items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.lower(item_text).alias("text"), F.lower(F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
+    n_items = items.count()
+    space = latent_space(passage_gram(rows.select("text").unionByName(items.select("text")), idf))
     scans = max(-(-n_items // ITEMS_PER_SCAN), 1)
     found = [_search(rows, read_items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == k).toArrow(), idf, space), idf, space) for k in range(scans)]
     result = found[0]
@@ -200,21 +259,28 @@ def _search(rows: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray) -
                 whole[:-1][joined] += half[1:][joined]
                 # Short items fill half a passage better than a whole one.
                 whole, start, owner = np.concatenate([whole, half]), np.tile(start, 2), np.tile(owner, 2)
+
+                def check(doc: int, q: int, begin: int, cosine: float) -> None:
+                    item = items.words[q]
+                    low = max(begin - len(item) // 2, ends[doc])
+                    high = min(begin + 2 * HALF_PASSAGE + len(item), ends[doc + 1])
+                    near = hashes[low:high]
+                    if 2 * np.isin(items.answers[q], near).sum() < len(items.answers[q]):
+                        return
+                    share = common_words(item, near) / len(item)
+                    if share < (LEAST_COMMON if len(item) >= SHORT_ITEM else 1):
+                        return
+                    key = (first + int(doc), int(q))
+                    if key not in best or share > best[key][1]:
+                        best[key] = (float(cosine), share, int(low - ends[doc]), int(high - ends[doc]) - 1)
+
                 for at in range(0, len(whole), 4096):
                     cosine = _unit(whole[at : at + 4096]) @ items.vectors.T
                     for p, q in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                        item, doc = items.words[q], owner[at + p]
-                        low = max(start[at + p] - len(item) // 2, ends[doc])
-                        high = min(start[at + p] + 2 * HALF_PASSAGE + len(item), ends[doc + 1])
-                        near = hashes[low:high]
-                        if 2 * np.isin(items.answers[q], near).sum() < len(items.answers[q]):
-                            continue
-                        share = common_words(item, near) / len(item)
-                        if share < (LEAST_COMMON if len(item) >= SHORT_ITEM else 1):
-                            continue
-                        key = (first + int(doc), int(q))
-                        if key not in best or share > best[key][1]:
-                            best[key] = (float(cosine[p, q]), share, int(low - ends[doc]), int(high - ends[doc]) - 1)
+                        check(owner[at + p], q, start[at + p], cosine[p, q])
+                for begin, q in complete_copies(items, hashes):
+                    if best.get((first + int(row[begin]), q), (0, 0))[1] < 1:
+                        check(row[begin], q, begin, 1.0)
             keys = list(best)
             columns = list(zip(*best.values())) or [()] * 4
             yield pa.RecordBatch.from_arrays(

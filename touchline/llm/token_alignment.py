@@ -25,9 +25,9 @@ from touchline.llm.tables import Workspace
 
 #: So many of the most frequent pairs are sent to all tasks; rarer ones are joined.
 FREQUENT_PAIRS = 1 << 20
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 17
 _JOINED_WORDS = 256
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 18
 _PENDING_PAIRS = 1 << 22
 _SPACE = "▁"
 #: White space that the next word's leading space or line break would continue, and white space at the end.

@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,15 +178,14 @@ class WordAlignments:
         return np.diff(sums[borders], axis=0), groups, found // width, found % width, times
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    first = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
-        if size >= _BLOCK_CHARS:
-            yield first, k + 1
-            first, size = k + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and end row of consecutive blocks of about ``_BLOCK_CHARS`` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        end = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _BLOCK_CHARS)) + 1
+        yield first, min(end, len(texts))
+        first = end
 
 
 def _lists(row: np.ndarray, rows: int, *values: np.ndarray) -> list[pa.ListArray]:
@@ -206,7 +206,7 @@ def align(docs: DataFrame, byte_bpe_json: str, piece_model: bytes, doc_id: str =
         words = WordAlignments(TokenizerPair(*sent.value))
         for batch in batches:
             texts = batch.column(2)
-            for first, end in _blocks(texts.to_pylist()):
+            for first, end in _blocks(texts):
                 sizes, groups, row, code, times = words.align(texts.slice(first, end - first).to_pylist())
                 ids = divmod(code, len(words.pair.bytes_b))
                 columns = [*(batch.column(k).slice(first, end - first) for k in (0, 1)), *map(pa.array, sizes.T), pa.array(groups), *_lists(row, end - first, *ids, times)]

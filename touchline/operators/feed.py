@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import incidents as inc
 from touchline.operators import shred
 from touchline.schemas import EVENT_KEYS
 
@@ -39,10 +40,38 @@ def parse_payloads(current: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFram
     The payload is parsed with ``from_xml`` using the ``<value>`` schema; a malformed payload
     or one without an integer ``<id>`` yields no row.  ``type`` is the message's event key.
     """
+    return _with_values(current, keys).filter(_readable()).select("game_id", *shred.typed_fields(F.col("v"), F.col("event_key"), keys)).filter(F.col("id").isNotNull())
+
+
+def _with_values(messages: DataFrame, keys: list[str]) -> DataFrame:
     schema = shred.value_schema(keys).add(shred.CORRUPT, "string")
-    parsed = current.withColumn("v", F.from_xml(F.col("payload"), schema, shred.XML_OPTIONS))
-    ok = parsed.filter(F.col("payload").isNotNull() & F.col(f"v.{shred.CORRUPT}").isNull() & _whole(F.col("payload")) & (root_name(F.col("payload")) == "value"))
-    return ok.select("game_id", *shred.typed_fields(F.col("v"), F.col("event_key"), keys)).filter(F.col("id").isNotNull())
+    return messages.withColumn("v", F.from_xml(F.col("payload"), schema, shred.XML_OPTIONS))
+
+
+def _readable() -> Column:
+    payload = F.col("payload")
+    return payload.isNotNull() & F.col(f"v.{shred.CORRUPT}").isNull() & _whole(payload) & (root_name(payload) == "value")
+
+
+def message_effects(messages: DataFrame, games: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame:
+    """``(game_id, incident_id, feed_seq, minute, goal)``: what each message says its incident counts for.
+
+    ``games`` has game_id and both team ids. The minute is 0 where nothing counts: a void, an unreadable
+    payload, or an incident that cleaning or side tagging would drop. ``goal`` is 1 for the home side, -1 for
+    the away side and 0 for other incidents. Messages without an incident id are left out.
+    """
+    fields = ["id", "type", "subtype1", "team", "elapsed"]
+    typed = [c for c in shred.typed_fields(F.col("v"), F.col("event_key"), keys)]
+    read = _with_values(messages.filter(F.col("incident_id").isNotNull()), keys).select(
+        "game_id", "incident_id", "feed_seq", (_readable() & (F.col("action") != "void")).alias("_read"), *typed
+    ).select("game_id", "incident_id", "feed_seq", "_read", *fields)
+    teams = games.select("game_id", F.col("home_team_api_id").alias("_home"), F.col("away_team_api_id").alias("_away"))
+    side = inc.side_of(inc.credited_team())
+    counts = F.col("_read") & F.col("id").isNotNull() & inc.valid_event() & F.col("elapsed").isNotNull() & side.isNotNull()
+    goal = F.when(counts & (F.col("type") == "goal"), F.when(side == "Home", 1).otherwise(-1)).otherwise(0)
+    return read.join(teams, "game_id", "left").select(
+        "game_id", "incident_id", "feed_seq", F.when(counts, inc.clip_minute(F.col("elapsed"))).otherwise(0).alias("minute"), goal.alias("goal")
+    )
 
 
 def _whole(payload: Column) -> Column:

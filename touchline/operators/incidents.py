@@ -34,13 +34,17 @@ def clip_minute(col: Column, first: int = 1, last: int = 90) -> Column:
     return F.when(col < first, F.lit(first)).when(col > last, F.lit(last)).otherwise(col).cast("int")
 
 
-def valid_event_filter(incidents: DataFrame) -> DataFrame:
-    """Drop goals of an unknown kind (a null kind stays), cards with no colour and possession snapshots."""
+def valid_event() -> Column:
+    """False for goals of an unknown kind (a null kind counts), cards with no colour and possession snapshots."""
     t, s = F.col("type"), F.col("subtype1")
     bad_goal = _is((t == "goal") & s.isNotNull() & ~s.isin(VALID_GOAL_SUBTYPES))
     bad_card = _is((t == "card") & s.isNull())
     special = _is(t == "special")
-    return incidents.filter(~bad_goal & ~bad_card & ~special)
+    return ~bad_goal & ~bad_card & ~special
+
+
+def valid_event_filter(incidents: DataFrame) -> DataFrame:
+    return incidents.filter(valid_event())
 
 
 def card_colour(incidents: DataFrame) -> DataFrame:
@@ -58,6 +62,16 @@ def match_teams(matches: DataFrame) -> DataFrame:
     )
 
 
+def credited_team() -> Column:
+    """The incident's team, or for own goals the other team of the match (``_home``, ``_away``)."""
+    own_goal = _is((F.col("type") == "goal") & (F.col("subtype1") == "o"))
+    return (
+        F.when(own_goal & _is(F.col("team") == F.col("_home")), F.col("_away"))
+        .when(own_goal & _is(F.col("team") == F.col("_away")), F.col("_home"))
+        .otherwise(F.col("team"))
+    )
+
+
 def clean_with_teams(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     """Cleaned incidents with their match's two teams (``_home``, ``_away``; null for unknown games).
 
@@ -67,14 +81,8 @@ def clean_with_teams(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     require_columns(incidents, REQUIRED_INCIDENT_COLUMNS, "incident table")
     ev = card_colour(valid_event_filter(incidents.select(*REQUIRED_INCIDENT_COLUMNS)))
     joined = ev.join(match_teams(matches), F.col("game_id") == F.col("_match_id"), "left")
-    own_goal = _is((F.col("type") == "goal") & (F.col("subtype1") == "o"))
-    team = (
-        F.when(own_goal & _is(F.col("team") == F.col("_home")), F.col("_away"))
-        .when(own_goal & _is(F.col("team") == F.col("_away")), F.col("_home"))
-        .otherwise(F.col("team"))
-    )
     return joined.filter(F.col("elapsed").isNotNull()).select(
-        "game_id", "type", team.alias("team"), clip_minute(F.col("elapsed")).alias("elapsed"), "_home", "_away"
+        "game_id", "type", credited_team().alias("team"), clip_minute(F.col("elapsed")).alias("elapsed"), "_home", "_away"
     )
 
 
@@ -88,12 +96,14 @@ def null_minute_rows(incidents: DataFrame) -> DataFrame:
     return card_colour(valid_event_filter(incidents)).filter(F.col("elapsed").isNull())
 
 
+def side_of(team: Column) -> Column:
+    """'Home' (tested first) or 'Away'; null for a null or third team."""
+    return F.when(_is(team == F.col("_home")), F.lit("Home")).when(_is(team == F.col("_away")), F.lit("Away"))
+
+
 def tag_sides(cleaned: DataFrame) -> DataFrame:
     """Add ``Team_HA`` ('Home' tested first, then 'Away'); drop null teams, third teams and unknown games."""
-    side = F.when(_is(F.col("team") == F.col("_home")), F.lit("Home")).when(
-        _is(F.col("team") == F.col("_away")), F.lit("Away")
-    )
-    return cleaned.withColumn("Team_HA", side).filter(F.col("Team_HA").isNotNull() & F.col("type").isNotNull())
+    return cleaned.withColumn("Team_HA", side_of(F.col("team"))).filter(F.col("Team_HA").isNotNull() & F.col("type").isNotNull())
 
 
 def tagged_incidents(incidents: DataFrame, matches: DataFrame) -> DataFrame:

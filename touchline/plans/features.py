@@ -23,20 +23,22 @@ from touchline.sources.tables import DEFAULT_LEAGUE, read_matches, read_ratings
 log = logging.getLogger(__name__)
 
 
-def features_of(matches: DataFrame, ratings: DataFrame, incidents: DataFrame | None = None, types: list[str] | None = None, keys: list[str] = EVENT_KEYS):
+def features_of(matches: DataFrame, ratings: DataFrame, incidents: DataFrame | None = None, types: list[str] | None = None, keys: list[str] = EVENT_KEYS,
+                sparse: DataFrame | None = None):
     """Feature matrix of the given distinct match rows; returns ``(features, types)``.
 
     ``types`` fixes the grid's event types (used when new rows must line up with stored ones);
-    by default they are the types observed among the tagged incidents.
+    by default they are the types observed among the tagged incidents. ``sparse`` gives their counts by minute
+    where these are stored already.
     """
-    if incidents is None:
-        incidents = shred.explode_incidents(shred.shred_matches(matches, keys), keys)
-    tagged = inc.tagged_incidents(incidents, matches).persist()
+    if sparse is None:
+        if incidents is None:
+            incidents = shred.explode_incidents(shred.shred_matches(matches, keys), keys)
+        sparse = tl.sparse_minute_counts(inc.tagged_incidents(incidents, matches)).persist()
     if types is None:
-        types = tl.observed_types(tagged)
-    entries = tl.per_game_entries(tl.sparse_minute_counts(tagged))
+        types = tl.observed_types(sparse)
     strength = st.team_strength(st.asof_latest_rating(matches, ratings))
-    return ft.assemble_from_entries(entries, types, strength, matches), types
+    return ft.assemble_from_entries(tl.per_game_entries(sparse), types, strength, matches), types
 
 
 def league_inputs(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE):
@@ -184,36 +186,6 @@ def pad_counts(features: DataFrame, types: list[str]) -> DataFrame:
     return features.withColumn("counts", F.map_zip_with(zeros, "counts", lambda k, z, v: F.coalesce(v, z)))
 
 
-def merge_features(stored: DataFrame, fresh: DataFrame, types: list[str]) -> DataFrame:
-    """Stored rows not replaced by ``fresh`` plus the fresh rows, counts padded to the same names."""
-    kept = stored.join(fresh.select("game_id"), "game_id", "left_anti")
-    return pad_counts(kept, types).unionByName(pad_counts(fresh, types))
-
-
-def refresh_features(spark: SparkSession, data_dir: str, stored_dir: str, out_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Compute rows only for league matches absent from the stored table and merge them by game_id."""
-    stored = spark.read.parquet(stored_dir)
-    matches, ratings = league_inputs(spark, data_dir, league)
-    new_matches = matches.join(stored.select(F.col("game_id").alias("id")), "id", "left_anti").persist()
-    stored_types = _stored_types(stored)
-    incidents = shred.explode_incidents(shred.shred_matches(new_matches))
-    new_types = tl.observed_types(inc.tagged_incidents(incidents, new_matches))
-    types = sorted(set(stored_types) | set(new_types))
-    fresh, _ = features_of(new_matches, ratings, incidents, types)
-    merge_features(stored, fresh, types).write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
-
-
-def incremental_feature_refresh(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Store features of the older half of the league's matches, then add the rest incrementally."""
-    run = new_run_dir(spark, "feature_refresh")
-    matches, ratings = league_inputs(spark, data_dir, league)
-    cut = cl.exact_median(matches, "id")
-    older = matches.filter(F.col("id") <= F.lit(cut))
-    features_of(older, ratings)[0].write.parquet(f"{run}/stored")
-    return refresh_features(spark, data_dir, f"{run}/stored", f"{run}/merged", league)
-
-
 def covariate_summary(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Per type and side: mean, sample deviation and share of zero per-match totals; plus side strengths."""
     matches, ratings = league_inputs(spark, data_dir, league)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators import feed as fd
 from touchline.operators import incidents as inc
-from touchline.operators import scoring as sc
 from touchline.operators import shred
 from touchline.operators import strength as st
 from touchline.operators import timeline as tl
@@ -17,6 +16,7 @@ from touchline.schemas import PLAYER_SLOTS
 from touchline.session import new_run_dir
 from touchline.sources.tables import read_feed, read_matches, read_ratings, table_path
 from touchline.streaming import feed as stream
+from touchline.streaming import forecast
 
 TEAM_COLUMNS = ["home_team_api_id", "away_team_api_id"]
 
@@ -86,24 +86,19 @@ def live_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_view(spark, work, "windows").select("game_id", "event_key", "window_start", F.col("incidents").cast("long"))
 
 
-def live_forecast(spark: SparkSession, data_dir: str, goal_weight: float = 0.5, strength_weight: float = 0.03,
-                  d1: float = -0.35, d2: float = 0.35) -> DataFrame:
-    """Per live game and minute: goals so far and stand-in win/draw/loss probabilities."""
-    work = new_run_dir(spark, "live_forecast")
-    run_live_views(spark, data_dir, work, ["counts"])
-    counts = live_counts_from(spark, work)
-    goals = counts.groupBy("game_id", F.col("elapsed").alias("minute")).agg(
-        F.sum(F.when((F.col("type") == "goal") & (F.col("Team_HA") == "Home"), F.col("cumulative_count")).otherwise(0)).cast("long").alias("home_goals"),
-        F.sum(F.when((F.col("type") == "goal") & (F.col("Team_HA") == "Away"), F.col("cumulative_count")).otherwise(0)).cast("long").alias("away_goals"),
-    )
-    games = counts.select("game_id").distinct()
-    matches = read_matches(spark, data_dir, columns=["date"] + PLAYER_SLOTS).join(games.withColumnRenamed("game_id", "id"), "id", "left_semi")
+def live_forecast(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per live game and minute: goals so far and stand-in win/draw/loss probabilities, made by the stream itself.
+
+    With the ``work_dir`` of an earlier run, only messages that have arrived since are read.
+    """
+    work = work_dir or new_run_dir(spark, "live_forecast")
+    matches = read_matches(spark, data_dir, columns=[*TEAM_COLUMNS, "date", *PLAYER_SLOTS])
     strength = st.team_strength(st.asof_latest_rating(matches, read_ratings(spark, data_dir).select(*RATING_COLUMNS)))
-    j = goals.join(strength, "game_id", "left")
-    hs, aws = F.col("home_team_strength"), F.col("away_team_strength")
-    diff = F.coalesce(F.coalesce(hs, aws) - F.coalesce(aws, hs), F.lit(0.0))
-    m = F.lit(goal_weight) * (F.col("home_goals") - F.col("away_goals")) + F.lit(strength_weight) * diff
-    return j.select("game_id", F.col("minute").cast("int"), "home_goals", "away_goals", *sc.class_probabilities(m, F.lit(d1), F.lit(d2)))
+    home, away = F.col("home_team_strength"), F.col("away_team_strength")
+    gap = F.coalesce(home, away) - F.coalesce(away, home)
+    games = matches.select(F.col("id").alias("game_id"), *TEAM_COLUMNS).join(strength, "game_id", "left")
+    forecast.run_forecasts(spark, table_path(data_dir, "incident_feed"), games.select("game_id", *TEAM_COLUMNS, gap.alias("strength_gap")), work)
+    return forecast.read_forecasts(spark, work)
 
 
 def late_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ STATICS = ["home_team_strength", "away_team_strength", "intercept"]
 # Prior scale on the unit-deviation probit scale: coefficient variance and cut-off deviation.
 PRIOR_VAR = 0.1
 CUTOFF_SD = 10.0
+# Games in one part of the table that forests are grown on.
+FOREST_GAMES = 5000
 
 
 # ---------------------------------------------------------------- design rows
@@ -134,8 +136,8 @@ def fit_linear_svm(design: DataFrame, series: int, minutes: int = MINUTES, l2: f
 
 
 def posterior(design: DataFrame, modes: np.ndarray, ks: list[int], series: int, prior_var: float = PRIOR_VAR, cutoff_sd: float = CUTOFF_SD,
-              rho: float = pb.RHO, draws: int = 200, seed: int = 7) -> DataFrame:
-    """Model rows with posterior deviations and draws, from the curvature at the modes of one fold.
+              rho: float = pb.RHO, draws: int = 200, seed: int = 7, factor: bool = False) -> DataFrame:
+    """Model rows with posterior deviations, draws and on demand the covariance factor, from the curvature at the modes of one fold.
 
     Each task sums the curvature of its games; the sums meet by minute, matrix row by matrix row, and
     are inverted there.
@@ -163,7 +165,7 @@ def posterior(design: DataFrame, modes: np.ndarray, ks: list[int], series: int,
             theta, sd = sent.value[k], np.sqrt((root ** 2).sum(0))
             values = theta + np.random.default_rng([seed, int(k)]).standard_normal((draws, len(theta))) @ root
             yield pd.DataFrame({"fold": ["all"], "minute": [k], "beta": [theta[:-2]], "sd": [sd[:-2]], "delta1": [theta[-2]], "delta2": [theta[-1]],
-                                "sd_delta1": [sd[-2]], "sd_delta2": [sd[-1]], "draws": [list(values)]})
+                                "sd_delta1": [sd[-2]], "sd_delta2": [sd[-1]], "draws": [list(values)], "factor": [pb.packed_factor(root) if factor else None]})
 
     parts = design.select("x", "y", "w").mapInPandas(part, "minute int, row int, v binary")
     return parts.repartition(len(ks), "minute").mapInPandas(whole, MODEL_SCHEMA)
@@ -181,14 +183,14 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("sd", T.ArrayType(T.DoubleType())),
     T.StructField("delta1", T.DoubleType()), T.StructField("delta2", T.DoubleType()),
     T.StructField("sd_delta1", T.DoubleType()), T.StructField("sd_delta2", T.DoubleType()),
-    T.StructField("draws", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    T.StructField("draws", T.ArrayType(T.ArrayType(T.DoubleType()))), T.StructField("factor", T.BinaryType()),
 ])
 
 
 def model_rows(fold_names: list[str], modes: np.ndarray, ks: list[int], series: int) -> list[tuple]:
     """One row per fold and minute: the minute's coefficients and cut-offs, without deviations or draws."""
     return [
-        (fold, k, [*t[: series * k].tolist(), *t[-5:-2].tolist()], None, float(t[-2]), float(t[-1]), None, None, None)
+        (fold, k, [*t[: series * k].tolist(), *t[-5:-2].tolist()], None, float(t[-2]), float(t[-1]), None, None, None, None)
         for fold, rows in zip(fold_names, modes) for k, t in zip(ks, rows)
     ]
 
@@ -262,7 +264,7 @@ def _training(rows: DataFrame) -> DataFrame:
     return _stored_design(rows.filter(F.col("role") == "train").select("x", "y", F.array(F.lit(1.0)).alias("w")))
 
 
-def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: str, group: int = 45, with_draws: bool = True) -> DataFrame:
+def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: str, group: int = 45, with_draws: bool = True, with_factor: bool = False) -> DataFrame:
     """The hold-out minute models in ``work_dir``; minutes not stored yet are fitted and stored ``group`` at a time."""
     path = f"{work_dir}/models"
     todo = [k for k in range(1, MINUTES + 1) if not _exists(spark, f"{path}/minute={k}")]
@@ -270,7 +272,8 @@ def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: s
     for at in range(0, len(todo), group):
         ks = todo[at : at + group]
         modes = fit_ordered_probit(train, 1, series, ks)
-        fitted = posterior(train, modes[0], ks, series) if with_draws else spark.createDataFrame(model_rows(["all"], modes, ks, series), MODEL_SCHEMA)
+        known = with_draws or with_factor
+        fitted = posterior(train, modes[0], ks, series, draws=200 if with_draws else 0, factor=with_factor) if known else spark.createDataFrame(model_rows(["all"], modes, ks, series), MODEL_SCHEMA)
         fitted.write.mode("append").partitionBy("minute").parquet(path)
     if train:
         train.unpersist()
@@ -333,14 +336,21 @@ def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAUL
 
 
 def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, seed: int = 11,
-                           parallelism: int = 8, design=None) -> DataFrame:
-    """Per-minute random forests tuned on a grid by a validation split inside the training games."""
+                           parallelism: int = 8, design=None, minutes: list[int] | None = None) -> DataFrame:
+    """Random forests of the given minutes (default: all), tuned on a grid by a validation split inside the training games.
+
+    Splits and forests depend on how rows are dealt out and sorted, so the games are stored in a fixed order first.
+    """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     rows, names, series = design or league_design(spark, data_dir, league)
-    base = rows.select("game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label")).persist()
+    run = new_run_dir(spark, "random_forest")
+    columns = ["game_id", "role", "y", "x", (F.col("y") + 1).cast("double").alias("label")]
+    parts = max(1, -(-rows.count() // FOREST_GAMES))
+    rows.select(*columns).repartition(parts, "game_id").sortWithinPartitions("game_id").write.parquet(f"{run}/games")
+    base = spark.read.parquet(f"{run}/games").repartition(parts, "game_id").sortWithinPartitions("game_id").persist()
 
     def one_minute(k: int) -> DataFrame:
         xk = F.concat(F.slice("x", 1, k * series), F.slice("x", -3, 3))
@@ -360,10 +370,9 @@ def random_forest_baseline(spark: SparkSession, data_dir: str, league: int = DEF
             *[F.coalesce(F.get(p, i), F.lit(0.0)).alias(n) for i, n in enumerate(["prob_loss", "prob_draw", "prob_win"])],
         )
 
-    run = new_run_dir(spark, "random_forest")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda k: one_minute(k).write.parquet(f"{run}/minute={k}"), range(1, MINUTES + 1)))
-    return spark.read.parquet(run).select("game_id", F.col("minute").cast("int"), F.col("true_outcome").cast("int"),
+        list(pool.map(lambda k: one_minute(k).write.parquet(f"{run}/forecasts/minute={k}"), minutes or range(1, MINUTES + 1)))
+    return spark.read.parquet(f"{run}/forecasts").select("game_id", F.col("minute").cast("int"), F.col("true_outcome").cast("int"),
                                           "predicted_outcome", "prob_loss", "prob_draw", "prob_win")
 
 
@@ -374,7 +383,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAUL
         "bayes": forecast_matches(spark, data_dir, league, design=design),
         "probit_glm": probit_glm_baseline(spark, data_dir, league, design=design),
         "linear_svm": linear_svm_baseline(spark, data_dir, league, design=design),
-        "random_forest": random_forest_baseline(spark, data_dir, league, design=design),
+        "random_forest": random_forest_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
     }
     union = None
     for name, df in sets.items():

@@ -49,6 +49,7 @@ class TokenizerPair:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take memory
         self.a = Tokenizer.from_str(byte_bpe_json)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)

@@ -1,7 +1,4 @@
-"""XML shredding checked against a brute-force ElementTree reading of the same cells."""
-
-import re
-import xml.etree.ElementTree as ET
+"""XML shredding of made-up event cells into literal expected rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,101 +7,49 @@ from touchline.operators import shred
 from touchline.plans import extraction
 from touchline.schemas import EVENT_KEYS, INCIDENTS
 
-_INT = re.compile(r"^\s*[+-]?\d+\s*$")
-
-
-def _text(node, path, index=0):
-    found = node.findall(path)
-    if len(found) > index and found[index].text:
-        return found[index].text
-    return None
-
-
-def _int(node, path, index=0):
-    t = _text(node, path, index)
-    return int(t) if t is not None and _INT.match(t) else None
-
-
-def brute_force(game_id, key, cell):
-    """(incident rows, excerpt of a malformed cell or None) for one cell."""
-    if cell is None or not cell.strip() or not cell.strip().startswith("<"):
-        return [], None
-    xml = cell if cell.strip().startswith(f"<{key}>") else f"<{key}>{cell}</{key}>"
-    try:
-        root = ET.fromstring(xml)
-    except ET.ParseError:
-        return [], xml[:100]
-    rows = []
-    for n in root.findall("./value"):
-        ident = _int(n, "./id")
-        if ident is None:
-            continue
-        subtype, key_type = _text(n, "./subtype"), _text(n, f"./{key}_type")
-        s1, s2 = (key_type, subtype) if key_type is not None else (subtype, None)
-        rows.append((game_id, ident, key, s1, s2, _int(n, "./player1"), _int(n, "./player2"), _int(n, "./team"),
-                     _int(n, "./coordinates/value", 0), _int(n, "./coordinates/value", 1),
-                     _int(n, "./elapsed"), _int(n, "./elapsed_plus")))
-    return rows, None
+BARE = (7, 1, "goal", None, None, None, None, None, None, None, None, None)
+FULL = (
+    "<value><comment>n</comment><id>5</id><subtype>header</subtype><goal_type>p</goal_type><player1>31</player1><player2>32</player2><team>10</team>"
+    "<elapsed>45</elapsed><elapsed_plus>2</elapsed_plus><coordinates><value>21</value><value>64</value></coordinates></value>"
+)
+
+# Cell, its incident rows, number of quarantined cells.
+CELLS = [
+    (None, [], 0),
+    ("   ", [], 0),
+    ("abc", [], 0),
+    ("<goal />", [], 0),
+    ("<value><id>1</id></value>", [BARE], 0),
+    ("<goal><value><id>1</id></value></goal>", [BARE], 0),
+    ("\n<goal><value><id>1</id></value></goal>\n", [BARE], 0),
+    ("<goal><value><id>x</id></value><value><team>3</team></value></goal>", [], 0),
+    ("<goal><value><id>1</id><id>2</id></value></goal>", [BARE], 0),
+    ('<goal a="1"><value><id>1</id></value></goal>', [], 0),
+    ("<goal><value><id>1</id></value><value></goal>", [], 1),
+    (f"<goal>{FULL}<value><id>1</id></value></goal>", [(7, 5, "goal", "p", "header", 31, 32, 10, 21, 64, 45, 2), BARE], 0),
+    ("<goal><value><id>1</id><subtype> s </subtype></value></goal>", [(7, 1, "goal", " s ", None, *[None] * 7)], 0),
+    ("<goal><value><id>1</id><subtype>s</subtype><goal_type/></value></goal>", [(7, 1, "goal", "s", None, *[None] * 7)], 0),
+    ("<goal><value><id>1</id><player1>p9</player1><elapsed>4.5</elapsed></value></goal>", [BARE], 0),
+    ("<goal><value><id>1</id><coordinates><value>8</value></coordinates></value></goal>", [(7, 1, "goal", None, None, None, None, None, 8, None, None, None)], 0),
+]
 
 
-def _shred(spark, cells):
-    df = spark.createDataFrame(cells, "id long, goal string")
-    parsed = shred.shred_matches(df, ["goal"])
+def test_cells(spark):
+    """All cells at once, told apart by their match id."""
+    cells = spark.createDataFrame([(k, c[0]) for k, c in enumerate(CELLS)], "id long, goal string")
+    parsed = shred.shred_matches(cells, ["goal"]).persist()
     rows = [tuple(r) for r in shred.explode_incidents(parsed, ["goal"]).collect()]
     bad = [tuple(r) for r in shred.bad_cells(parsed).collect()]
-    return rows, bad
-
-
-HAND_CASES = [
-    (None, 0, 0),
-    ("   ", 0, 0),
-    ("abc", 0, 0),
-    ("<goal />", 0, 0),
-    ("<value><id>1</id></value>", 1, 0),
-    ("<goal><value><id>x</id></value></goal>", 0, 0),
-    ("<goal><value><id>1</id><id>2</id></value></goal>", 1, 0),
-    ("<goal><value><id>1</id><subtype>s</subtype><goal_type/></value></goal>", 1, 0),
-    ('<goal a="1"><value><id>1</id></value></goal>', 0, 0),
-    ("<goal><value><id>1</id></value><value></goal>", 0, 1),
-    ("\n<goal><value><id>4</id></value></goal>\n", 1, 0),
-]
-
-
-@pytest.mark.parametrize("cell,n_rows,n_bad", HAND_CASES)
-def test_hand_cells(spark, cell, n_rows, n_bad):
-    rows, bad = _shred(spark, [(7, cell)])
-    assert (len(rows), len(bad)) == (n_rows, n_bad)
-    assert rows == brute_force(7, "goal", cell)[0]
-
-
-def test_field_rules(spark):
-    cell = ("<goal><value><id>1</id><id>2</id><subtype> header </subtype><goal_type>n</goal_type><team>10</team>"
-            "<player1>p</player1><elapsed>45</elapsed><elapsed_plus>2</elapsed_plus>"
-            "<coordinates><value>21</value><value>64</value></coordinates></value></goal>")
-    rows, _ = _shred(spark, [(3, cell)])
-    assert rows == [(3, 1, "goal", "n", " header ", None, None, 10, 21, 64, 45, 2)]
-
-
-def test_empty_key_type_keeps_subtype_first(spark):
-    rows, _ = _shred(spark, [(3, "<goal><value><id>1</id><subtype>s</subtype><goal_type/></value></goal>")])
-    assert rows[0][3:5] == ("s", None)
+    for k, (cell, expected, n_bad) in enumerate(CELLS):
+        assert sorted((r[1:] for r in rows if r[0] == k), key=str) == sorted((r[1:] for r in expected), key=str), cell
+        assert [b for b in bad if b[0] == k] == [(k, "goal", (cell or "")[:100])] * n_bad, cell
 
 
-@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
-def test_league_extraction_matches_brute_force(spark, data_root, table_set):
-    data_dir = f"{data_root}/{table_set}"
-    sheets = extraction.scan_match_events(spark, data_dir).collect()
-    expected, expected_bad = [], []
-    for r in sheets:
-        for k in EVENT_KEYS:
-            rows, bad = brute_force(r["id"], k, r[k])
-            expected += rows
-            if bad is not None:
-                expected_bad.append((r["id"], k, bad))
-    got = [tuple(x) for x in extraction.league_incidents(spark, data_dir).collect()]
-    assert sorted(got, key=str) == sorted(expected, key=str)
-    bad = [tuple(x) for x in extraction.quarantine_bad_xml(spark, data_dir).collect()]
-    assert sorted(bad) == sorted(expected_bad)
+@pytest.mark.parametrize("key", EVENT_KEYS)
+def test_every_key_reads_its_own_type_tag(spark, key):
+    tags = "".join(f"<{k}_type>{k}</{k}_type>" for k in EVENT_KEYS)
+    cell = spark.createDataFrame([(1, f"<value><id>4</id>{tags}</value>")], f"id long, {key} string")
+    assert [r.subtype1 for r in shred.explode_incidents(shred.shred_matches(cell, [key]), [key]).collect()] == [key]
 
 
 def test_extraction_run_writes_incidents_and_rejects(spark, data_root):

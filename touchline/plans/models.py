@@ -264,10 +264,11 @@ def _training(rows: DataFrame) -> DataFrame:
     return _stored_design(rows.filter(F.col("role") == "train").select("x", "y", F.array(F.lit(1.0)).alias("w")))
 
 
-def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: str, group: int = 45, with_draws: bool = True, with_factor: bool = False) -> DataFrame:
-    """The hold-out minute models in ``work_dir``; minutes not stored yet are fitted and stored ``group`` at a time."""
+def stored_models(spark: SparkSession, rows: DataFrame, series: int, work_dir: str, group: int = 45, with_draws: bool = True, with_factor: bool = False,
+                  minutes: list[int] | None = None) -> DataFrame:
+    """The hold-out models of the given minutes (default: all) in ``work_dir``; those not stored yet are fitted and stored ``group`` at a time."""
     path = f"{work_dir}/models"
-    todo = [k for k in range(1, MINUTES + 1) if not _exists(spark, f"{path}/minute={k}")]
+    todo = [k for k in minutes or range(1, MINUTES + 1) if not _exists(spark, f"{path}/minute={k}")]
     train = _training(rows) if todo else None
     for at in range(0, len(todo), group):
         ks = todo[at : at + group]
@@ -294,14 +295,15 @@ def fit_minute_models(spark: SparkSession, data_dir: str, league: int = DEFAULT_
     return parameter_rows(models, names, series)
 
 
-def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, model_dir: str | None = None) -> DataFrame:
-    """Prediction run: stored minute models forecast every test game and minute.
+def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, model_dir: str | None = None,
+                     minutes: list[int] | None = None) -> DataFrame:
+    """Prediction run: stored minute models forecast every test game and minute, or only the given minutes.
 
     ``model_dir`` names the folder of a training run; without it, models are fitted first.
     """
     work = new_run_dir(spark, "forecast")
     rows, _, series = design or league_design(spark, data_dir, league)
-    models = stored_models(spark, rows, series, model_dir or work, MINUTES, with_draws=False)
+    models = stored_models(spark, rows, series, model_dir or work, MINUTES, with_draws=False, minutes=minutes)
     test = rows.filter(F.col("role") == "test").withColumn("fold", F.lit("all"))
     return write_predictions(forecast(test, models, series).drop("fold"), f"{work}/predictions")
 
@@ -312,10 +314,10 @@ def _minute_models_from_svm(weights: np.ndarray, series: int) -> list[tuple]:
     return [(k, *([*w[: series * k].tolist(), *w[-3:].tolist()] for w in weights[k - 1])) for k in range(1, MINUTES + 1)]
 
 
-def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
+def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, minutes: list[int] | None = None) -> DataFrame:
     """Per-minute ordered probit GLM (ridge-stabilised, no minute correlation), train -> test."""
     rows, names, series = design or league_design(spark, data_dir, league)
-    ks = list(range(1, MINUTES + 1))
+    ks = minutes or list(range(1, MINUTES + 1))
     modes = fit_ordered_probit(_training(rows), 1, series, ks, prior_var=10.0, rho=0.0)
     models = spark.createDataFrame(model_rows(["all"], modes, ks, series), MODEL_SCHEMA)
     test = rows.filter(F.col("role") == "test").withColumn("fold", F.lit("all"))
@@ -380,8 +382,8 @@ def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAUL
     """Sensitivity, specificity and the paper's F1 of the minute models and the three baselines."""
     design = league_design(spark, data_dir, league)
     sets = {
-        "bayes": forecast_matches(spark, data_dir, league, design=design),
-        "probit_glm": probit_glm_baseline(spark, data_dir, league, design=design),
+        "bayes": forecast_matches(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
+        "probit_glm": probit_glm_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
         "linear_svm": linear_svm_baseline(spark, data_dir, league, design=design),
         "random_forest": random_forest_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
     }

@@ -118,10 +118,10 @@ def fit_ordered_probit(design: DataFrame, folds: int, series: int, ks: list[int]
     return found[:, back].reshape(folds, len(ks), p + 2)
 
 
-def fit_linear_svm(design: DataFrame, series: int, minutes: int = MINUTES, l2: float = 1.0) -> np.ndarray:
-    """Three one-against-rest squared-hinge linear classifiers per minute, shaped (minutes, 3, P)."""
+def fit_linear_svm(design: DataFrame, series: int, ks: list[int], minutes: int = MINUTES, l2: float = 1.0) -> np.ndarray:
+    """Three one-against-rest squared-hinge linear classifiers for each of the minutes ``ks``, shaped (minutes, 3, P)."""
     p = series * minutes + 3
-    mask = pb.minute_masks(series, minutes)
+    mask = pb.minute_masks(series, minutes)[np.array(ks) - 1]
     order = _statics_first(p)[[0, 1, 2, *range(5, p + 2)]]
     back = np.argsort(order)
 
@@ -131,8 +131,8 @@ def fit_linear_svm(design: DataFrame, series: int, minutes: int = MINUTES, l2: f
         return sums[:, 0] + 0.5 * l2 * (theta ** 2).sum(1), (sums[:, 1:] + l2 * theta)[:, order]
 
     metric = 2.0 * _summed(design, lambda x, y, w: x.T @ (w * x)) + l2 * np.eye(p)
-    found = pb.minimise(evaluate, np.zeros((minutes * 3, p)), np.repeat(mask, 3, axis=0)[:, order], metric[np.ix_(order, order)])
-    return found[:, back].reshape(minutes, 3, p)
+    found = pb.minimise(evaluate, np.zeros((len(ks) * 3, p)), np.repeat(mask, 3, axis=0)[:, order], metric[np.ix_(order, order)])
+    return found[:, back].reshape(len(ks), 3, p)
 
 
 def posterior(design: DataFrame, modes: np.ndarray, ks: list[int], series: int, prior_var: float = PRIOR_VAR, cutoff_sd: float = CUTOFF_SD,
@@ -310,8 +310,8 @@ def forecast_matches(spark: SparkSession, data_dir: str, league: int = DEFAULT_L
 
 # ---------------------------------------------------------------- baselines
 
-def _minute_models_from_svm(weights: np.ndarray, series: int) -> list[tuple]:
-    return [(k, *([*w[: series * k].tolist(), *w[-3:].tolist()] for w in weights[k - 1])) for k in range(1, MINUTES + 1)]
+def _minute_models_from_svm(weights: np.ndarray, ks: list[int], series: int) -> list[tuple]:
+    return [(k, *([*w[: series * k].tolist(), *w[-3:].tolist()] for w in rows)) for k, rows in zip(ks, weights)]
 
 
 def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, minutes: list[int] | None = None) -> DataFrame:
@@ -324,11 +324,12 @@ def probit_glm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAUL
     return forecast(test, models, series).drop("fold")
 
 
-def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None) -> DataFrame:
+def linear_svm_baseline(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE, design=None, minutes: list[int] | None = None) -> DataFrame:
     """Per-minute one-against-rest linear SVMs (squared hinge); the largest margin decides."""
     rows, names, series = design or league_design(spark, data_dir, league)
-    weights = fit_linear_svm(_training(rows), series)
-    models = spark.createDataFrame(_minute_models_from_svm(weights, series), "minute int, w_loss array<double>, w_draw array<double>, w_win array<double>")
+    ks = minutes or list(range(1, MINUTES + 1))
+    weights = fit_linear_svm(_training(rows), series, ks)
+    models = spark.createDataFrame(_minute_models_from_svm(weights, ks, series), "minute int, w_loss array<double>, w_draw array<double>, w_win array<double>")
     test = rows.filter(F.col("role") == "test").select("game_id", "y", "x", F.explode(F.sequence(F.lit(1), F.lit(MINUTES))).alias("minute"))
     j = test.join(F.broadcast(models), "minute")
     xk = F.concat(F.slice("x", 1, F.col("minute") * F.lit(series)), F.slice("x", -3, 3))
@@ -384,7 +385,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str, league: int = DEFAUL
     sets = {
         "bayes": forecast_matches(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
         "probit_glm": probit_glm_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
-        "linear_svm": linear_svm_baseline(spark, data_dir, league, design=design),
+        "linear_svm": linear_svm_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
         "random_forest": random_forest_baseline(spark, data_dir, league, design=design, minutes=REPORT_MINUTES),
     }
     union = None

@@ -216,7 +216,7 @@ def test_complete_copies_need_no_near_vector(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 * at + k, k) for k, _ in items for at in (0, 7, 16, 41)}
 
 
-def test_gram_matrix_holds_all_passages(spark, texts, docs):
+def test_products_hold_all_passages(spark, texts, docs):
     idf = np.linspace(0.1, 1, 1 << 10, dtype=np.float32)
     expected = np.zeros((latent_leaks.DIMENSIONS,) * 2)
     for text in filter(words_of, texts):
@@ -226,7 +226,8 @@ def test_gram_matrix_holds_all_passages(spark, texts, docs):
             x = np.bincount(slot[at : at + latent_leaks.HALF_PASSAGE], weight[at : at + latent_leaks.HALF_PASSAGE], latent_leaks.DIMENSIONS)
             own = np.flatnonzero(x)
             expected[np.ix_(own, own)] += np.outer(x[own], x[own]) / (x @ x)
-    assert np.allclose(latent_leaks.passage_gram(docs.select("text"), idf), expected, rtol=1e-3, atol=1e-4)
+    basis = np.random.default_rng(1).normal(size=(latent_leaks.DIMENSIONS, 20))
+    assert np.allclose(latent_leaks.passage_products(docs.select("text"), idf, basis), expected @ basis, rtol=1e-3, atol=1e-3)
 
 
 def test_languages_held_out(spark, docs):

@@ -1,8 +1,8 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Passages of words become TF-IDF vectors in hashed dimensions. A randomised singular value
-decomposition of the passages of all texts and of the benchmark, whose Gram matrix Spark adds up in one
-scan, gives a latent space. Every passage of every text is compared there with every benchmark item by
+decomposition of the passages of all texts and of the benchmark gives a latent space: Spark multiplies all
+passages with a narrow random basis, and once more with the result. Every passage of every text is compared there with every benchmark item by
 cosine. Complete copies are also looked up by a run of the item's rarest words, so they are candidates
 wherever they begin and whatever surrounds them. Each candidate is then checked on its words: the longest common subsequence must cover most of the item,
 and the words that carry its answer must be present. Edited and re-ordered copies pass these checks;
@@ -25,7 +25,8 @@ from touchline.session import ship_package
 
 DIMENSIONS = 1 << 12
 LATENT = 128
-GRAM_ROWS = 8
+OVERSAMPLED = 16
+PRODUCT_ROWS = 64
 COUNTERS = 1 << 20
 HALF_PASSAGE = 16
 BLOCK_BYTES = 1 << 19
@@ -33,6 +34,9 @@ ITEMS_PER_SCAN = 20_000
 LEAST_COSINE = 0.35
 LEAST_COMMON = 0.6
 SHORT_ITEM = 8
+#: Entries of the table of cosines that a task holds at once, and words whose products it adds up at once.
+COSINES = 1 << 21
+WORDS_AT_ONCE = 1 << 15
 RUN_WORDS = 4
 RUN_SLOTS_BITS = 20
 
@@ -42,13 +46,17 @@ class Items:
     """A bounded block of benchmark items with their words, answer words and latent vectors.
 
     ``runs`` holds, by number of words and code, the items that a run of words stands for and its place in them.
+    ``answer_words`` are the sorted answer words of all items; ``answers`` holds every item's places in them,
+    ``answer_ends`` where each item's places end.
     """
 
     ids: list[int]
     words: list[np.ndarray]
-    answers: list[np.ndarray]
     vectors: np.ndarray
     runs: dict[int, dict[int, list[tuple[int, int]]]]
+    answer_words: np.ndarray
+    answers: np.ndarray
+    answer_ends: np.ndarray
 
 
 def _idf(counts: np.ndarray) -> np.ndarray:
@@ -83,8 +91,8 @@ def _half_vectors(hashes: np.ndarray, start: np.ndarray, idf: np.ndarray, space:
     return total
 
 
-def _add_gram(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_rows: int, idf: np.ndarray) -> None:
-    """Add the products of all word pairs within each half passage, scaled to length one, to the upper triangle."""
+def _add_products(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_rows: int, idf: np.ndarray, basis: np.ndarray) -> None:
+    """Add x x' basis for every half passage x, scaled to length one."""
     start, _ = _half_passages(rows, n_rows)
     passage = np.repeat(np.arange(len(start)), np.diff(start, append=len(rows)))
     slot, weight = _weights(hashes, idf)
@@ -93,34 +101,36 @@ def _add_gram(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_rows: i
     for k in range(1, HALF_PASSAGE):
         same = np.flatnonzero((slot[k:] == slot[:-k]) & (passage[k:] == passage[:-k]))
         np.add.at(square, passage[same], 2.0 * weight[same] * weight[same + k])
-    scale = np.where(square > 1e-6 * plain, 1 / np.sqrt(np.maximum(square, 1e-12)), 0)
-    weight = (weight * scale[passage]).astype(np.float32)
-    for k in range(min(HALF_PASSAGE, len(rows))):
-        one = np.flatnonzero(passage[k:] == passage[: len(rows) - k])
-        a, b = slot[one], slot[one + k]
-        # An entry of the diagonal stands for itself and its mirror image, as do all others.
-        np.add.at(total, np.minimum(a, b) * DIMENSIONS + np.maximum(a, b), weight[one] * weight[one + k] * np.float32(1 if k else 0.5))
+    scale = np.where(square > 1e-6 * plain, 1 / np.maximum(square, 1e-12), 0).astype(np.float32)
+    vectors = _half_vectors(hashes, start, idf, basis) * scale[:, None]
+    order = np.argsort(slot.astype(np.uint16), kind="stable")
+    for at in range(0, len(order), WORDS_AT_ONCE):
+        own = order[at : at + WORDS_AT_ONCE]
+        part = vectors[passage[own]]
+        part *= weight[own, None]
+        first = np.flatnonzero(np.diff(slot[own], prepend=-1))
+        total[slot[own[first]]] += np.add.reduceat(part, first, axis=0)
 
 
-def passage_gram(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """``DIMENSIONS`` x ``DIMENSIONS`` Gram matrix of the TF-IDF half passages of all texts (one column).
+def passage_products(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the TF-IDF half passages of all texts (one column), times ``basis``.
 
-    There are as many tasks as cores, since each sends a whole matrix; Spark adds these up by rows.
+    The matrix itself is never formed. Every task sends sums of the size of ``basis``; Spark adds these up by rows.
     """
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(idf)
+    shared = texts.sparkSession.sparkContext.broadcast((idf, basis.astype(np.float32)))
     schema, names = "part int, sums binary", ["part", "sums"]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(DIMENSIONS * DIMENSIONS)
+        idf, basis = shared.value
+        total = np.zeros(basis.shape)
         for batch in batches:
-            for _, _, data, offsets in words.column_blocks(batch.column(0)):
+            for _, _, data, offsets in words.column_blocks(batch.column(0), BLOCK_BYTES):
                 rows, hashes = words.shingle_hashes(data, offsets, 1)
                 if len(rows):
-                    _add_gram(total, rows, hashes, len(offsets) - 1, shared.value)
-        for k, part in enumerate(total.reshape(-1, GRAM_ROWS * DIMENSIONS)):
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.astype(np.float32).tobytes()], pa.binary())], names)
+                    _add_products(total, rows, hashes, len(offsets) - 1, idf, basis)
+        if total.any():
+            parts = [total[k : k + PRODUCT_ROWS].astype(np.float32).tobytes() for k in range(0, DIMENSIONS, PRODUCT_ROWS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -128,22 +138,21 @@ def passage_gram(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
             for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
         for k, part in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.astype(np.float32).tobytes()], pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names)
 
-    result = np.zeros((DIMENSIONS, DIMENSIONS), np.float32)
-    for row in texts.coalesce(context.defaultParallelism).mapInArrow(multiply, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
-        result[row.part * GRAM_ROWS : (row.part + 1) * GRAM_ROWS] = np.frombuffer(row.sums, np.float32).reshape(GRAM_ROWS, -1)
-    return result + result.T
+    result = np.zeros(basis.shape)
+    for row in texts.mapInArrow(multiply, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+        result[row.part * PRODUCT_ROWS : (row.part + 1) * PRODUCT_ROWS] = np.frombuffer(row.sums).reshape(PRODUCT_ROWS, -1)
+    shared.destroy()
+    return result
 
 
-def latent_space(gram: np.ndarray, rounds: int = 6, seed: int = 0) -> np.ndarray:
-    """``DIMENSIONS`` x ``LATENT`` leading right singular vectors of the passages with this Gram matrix."""
-    block = np.linalg.qr(np.random.default_rng(seed).normal(size=(DIMENSIONS, LATENT + 16)))[0]
-    product = lambda basis: (gram @ basis.astype(np.float32)).astype(float)
-    for _ in range(rounds):
-        block = np.linalg.qr(product(block))[0]
-    values, turn = np.linalg.eigh(block.T @ product(block))
-    return (block @ turn[:, np.argsort(-values)[:LATENT]]).astype(np.float32)
+def latent_space(texts: DataFrame, idf: np.ndarray, scans: int = 2, seed: int = 0) -> np.ndarray:
+    """``DIMENSIONS`` x ``LATENT`` leading right singular vectors of the passages of all texts, by ``scans`` scans of them."""
+    basis = np.random.default_rng(seed).normal(size=(DIMENSIONS, LATENT + OVERSAMPLED))
+    for _ in range(scans):
+        basis = np.linalg.svd(passage_products(texts, idf, np.linalg.qr(basis)[0]), full_matrices=False)[0]
+    return basis[:, :LATENT].astype(np.float32)
 
 
 def _run_codes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -164,8 +173,8 @@ def read_items(benchmark: pa.Table, idf: np.ndarray, space: np.ndarray) -> Items
 
     Null and blank items are left out.
     """
-    found = Items([], [], [], np.zeros((0, space.shape[1]), np.float32), {})
-    vectors = []
+    found = Items([], [], np.zeros((0, space.shape[1]), np.float32), {}, *(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64)))
+    vectors, answers = [], []
     hashed = lambda text: words.shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), 1)[1]
     for key, text, answer in zip(*(benchmark[c].to_pylist() for c in ("item_id", "text", "answer"))):
         own = hashed(text or "")
@@ -175,16 +184,44 @@ def read_items(benchmark: pa.Table, idf: np.ndarray, space: np.ndarray) -> Items
         found.ids.append(key)
         found.words.append(own)
         stated = hashed(answer or "")
-        found.answers.append(np.unique(stated if len(stated) else own[np.argsort(-abs(weight), kind="stable")[: max(len(own) // 4, 1)]]))
+        answers.append(np.unique(stated if len(stated) else own[np.argsort(-abs(weight), kind="stable")[: max(len(own) // 4, 1)]]))
         vectors.append(weight @ space[slot])
         width = min(len(own), RUN_WORDS)
         rarest = int(np.argmax(np.convolve(abs(weight), np.ones(width), "valid")))
         found.runs.setdefault(width, {}).setdefault(int(_run_codes(own, width)[rarest]), []).append((len(found.ids) - 1, rarest))
     if vectors:
         found.vectors = _unit(np.array(vectors, np.float32))
+        found.answer_words, found.answers = np.unique(np.concatenate(answers), return_inverse=True)
+        found.answer_ends = np.cumsum([len(a) for a in answers])
     return found
 
 
+def _marked(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of all hashes that may be among ``known``, by a table of their leading bits."""
+    shift = np.uint64(64 - RUN_SLOTS_BITS)
+    taken = np.zeros(1 << RUN_SLOTS_BITS, bool)
+    taken[known >> shift] = True
+    return np.flatnonzero(taken[hashes >> shift])
+
+
+def answer_places(items: Items, hashes: np.ndarray) -> np.ndarray:
+    """Sorted codes of all answer words in a block: the answer word's number times the block's length + 1, plus its place."""
+    at = _marked(items.answer_words, hashes)
+    word = np.minimum(np.searchsorted(items.answer_words, hashes[at]), len(items.answer_words) - 1)
+    hit = items.answer_words[word] == hashes[at]
+    return np.sort(word[hit] * (len(hashes) + 1) + at[hit])
+
+
+def answered(items: Items, places: np.ndarray, n_words: int, q: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For every candidate, whether half of the answer words of item ``q`` stand between the words ``low`` and ``high``."""
+    sizes = np.diff(items.answer_ends, prepend=0)[q]
+    own = np.repeat(np.arange(len(q)), sizes)
+    last = np.cumsum(sizes)
+    code = items.answers[np.arange(len(own)) + np.repeat(items.answer_ends[q] - last, sizes)] * (n_words + 1)
+    present = np.searchsorted(places, code + high[own]) > np.searchsorted(places, code + low[own])
+    return 2 * np.bincount(own, present, len(q)) >= sizes
+
+
 def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     """Length of the longest common subsequence, one bit per word of the item."""
     places: dict[int, int] = {}
@@ -203,10 +240,7 @@ def complete_copies(items: Items, hashes: np.ndarray) -> Iterator[tuple[int, int
     """First word and item of every place where all words of an item stand in order."""
     for width, runs in items.runs.items():
         codes = _run_codes(hashes, width)
-        taken = np.zeros(1 << RUN_SLOTS_BITS, bool)
-        shift = np.uint64(64 - RUN_SLOTS_BITS)
-        taken[np.array(list(runs), np.uint64) >> shift] = True
-        at = np.flatnonzero(taken[codes >> shift])
+        at = _marked(np.array(list(runs), np.uint64), codes)
         for place, code in zip(at.tolist(), codes[at].tolist()):
             for q, offset in runs.get(code, ()):
                 begin = place - offset
@@ -231,7 +265,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     idf = _idf(counts)
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.lower(item_text).alias("text"), F.lower(F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
     n_items = items.count()
-    space = latent_space(passage_gram(rows.select("text").unionByName(items.select("text")), idf))
+    space = latent_space(rows.select("text").unionByName(items.select("text")), idf)
     scans = max(-(-n_items // ITEMS_PER_SCAN), 1)
     found = [_search(rows, read_items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == k).toArrow(), idf, space), idf, space) for k in range(scans)]
     result = found[0]
@@ -260,27 +294,28 @@ def _search(rows: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray) -
                 # Short items fill half a passage better than a whole one.
                 whole, start, owner = np.concatenate([whole, half]), np.tile(start, 2), np.tile(owner, 2)
 
-                def check(doc: int, q: int, begin: int, cosine: float) -> None:
-                    item = items.words[q]
-                    low = max(begin - len(item) // 2, ends[doc])
-                    high = min(begin + 2 * HALF_PASSAGE + len(item), ends[doc + 1])
-                    near = hashes[low:high]
-                    if 2 * np.isin(items.answers[q], near).sum() < len(items.answers[q]):
-                        return
-                    share = common_words(item, near) / len(item)
-                    if share < (LEAST_COMMON if len(item) >= SHORT_ITEM else 1):
-                        return
-                    key = (first + int(doc), int(q))
-                    if key not in best or share > best[key][1]:
-                        best[key] = (float(cosine), share, int(low - ends[doc]), int(high - ends[doc]) - 1)
-
-                for at in range(0, len(whole), 4096):
-                    cosine = _unit(whole[at : at + 4096]) @ items.vectors.T
-                    for p, q in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                        check(owner[at + p], q, start[at + p], cosine[p, q])
-                for begin, q in complete_copies(items, hashes):
-                    if best.get((first + int(row[begin]), q), (0, 0))[1] < 1:
-                        check(row[begin], q, begin, 1.0)
+                places = answer_places(items, hashes)
+                lengths = np.array([len(w) for w in items.words])
+
+                def check(doc: np.ndarray, q: np.ndarray, begin: np.ndarray, cosine: np.ndarray) -> None:
+                    low = np.maximum(begin - lengths[q] // 2, ends[doc])
+                    high = np.minimum(begin + 2 * HALF_PASSAGE + lengths[q], ends[doc + 1])
+                    for k in np.flatnonzero(answered(items, places, len(hashes), q, low, high)).tolist():
+                        item = items.words[q[k]]
+                        share = common_words(item, hashes[low[k] : high[k]]) / len(item)
+                        key = (first + int(doc[k]), int(q[k]))
+                        if share >= (LEAST_COMMON if len(item) >= SHORT_ITEM else 1) and (key not in best or share > best[key][1]):
+                            best[key] = (float(cosine[k]), share, int(low[k] - ends[doc[k]]), int(high[k] - ends[doc[k]]) - 1)
+
+                step = max(COSINES // len(items.ids), 1)
+                for at in range(0, len(whole), step):
+                    cosine = _unit(whole[at : at + step]) @ items.vectors.T
+                    p, q = np.nonzero(cosine >= LEAST_COSINE)
+                    check(owner[at + p], q, start[at + p], cosine[p, q])
+                copies = [(begin, q) for begin, q in complete_copies(items, hashes) if best.get((first + int(row[begin]), q), (0, 0))[1] < 1]
+                if copies:
+                    begin, q = np.array(copies).T
+                    check(row[begin], q, begin, np.ones(len(q)))
             keys = list(best)
             columns = list(zip(*best.values())) or [()] * 4
             yield pa.RecordBatch.from_arrays(

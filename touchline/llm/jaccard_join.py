@@ -10,9 +10,9 @@ order of all shingles, two such sets share an element of their prefixes, the fir
 
 A dense cluster of n near copies has about n * n links. They are not listed: every member is first
 compared with one pivot of each element it shares or with the first member of its group, and only
-members that are still apart after that are compared with the others, behind a bound on the sets'
-difference taken from small bit vectors. The bound never rejects a true link,
-so the components are exact.
+members that are still apart after that are compared with the others. Whole sets are joined to a pair only
+if it passes a bound on the sets' difference taken from small bit vectors. The bound never rejects a
+true link, so the components are exact.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -122,6 +122,12 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, shingles array<long>, bits array<long>")
 
 
+def _close(x: Column, y: Column, both: Column, percent: int) -> Column:
+    """False only if two sets with these bits, and ``both`` elements together, cannot be similar enough."""
+    differing = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(BITS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * both
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     one, other = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
@@ -161,13 +167,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     starts = shared.where("leader <> pivot").select("leader", "pivot").distinct()
     starts = starts.join(size, "leader").join(size.select(F.col("leader").alias("pivot"), F.col("n_shingles").alias("n_pivot")), "pivot")
     near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    starts = starts.where(near(F.col("n_shingles"), F.col("n_pivot"))).select(F.col("pivot").alias("a"), F.col("leader").alias("b"))
-    starts = work.store(starts.unionByName(nodes.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))))
+    starts = starts.where(near(F.col("n_shingles"), F.col("n_pivot"))).select(F.col("pivot").alias("a"), F.col("leader").alias("b"), (F.col("n_shingles") + F.col("n_pivot")).alias("both"))
+    starts = starts.unionByName(nodes.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"), (2 * F.col("n_shingles")).alias("both")))
 
     crowded = nodes.where("members > 1").select("node").unionByName(shared.select("leader").distinct().withColumnRenamed("leader", "node")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text))
     sets = work.store(_sets(texts.join(crowded, "node", "left_semi"), width))
-    links = work.store(_links(starts, sets, percent))
+    bits = sets.select("node", "bits")
+    one, other = (bits.select(F.col("node").alias(k), F.col("bits").alias(f"bits_{k}")) for k in "ab")
+    starts = starts.join(one, "a").join(other, "b").where(_close(F.col("bits_a"), F.col("bits_b"), F.col("both"), percent)).select("a", "b")
+    links = work.store(_links(work.store(starts), sets, percent))
     found = connected_components(links, work)
 
     # Second comparisons: members that lie apart from the pivot's component, with all others of their bucket.
@@ -180,10 +189,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows = work.store(rows.join(middle, "pivot"))
     strays = rows.where("component <> center")
     rows = rows.join(strays.select("element", "kind").distinct(), ["element", "kind"], "left_semi")
-    bits = sets.select("node", "bits")
     x, y = strays.join(bits, "node").alias("x"), rows.join(bits, "node").alias("y")
-    differing = sum((F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BITS)), F.lit(0))
-    both = F.col("x.n_shingles") + F.col("y.n_shingles")
     apart = (
         (F.col("x.element") == F.col("y.element"))
         & (F.col("x.kind") == F.col("y.kind"))
@@ -191,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         & (~F.col("x.met") | (F.col("y.node") != F.col("y.pivot")))
         & ((F.col("y.component") == F.col("y.center")) | (F.col("x.node") < F.col("y.node")))
         & near(F.col("x.n_shingles"), F.col("y.n_shingles"))
-        & ((100 + percent) * differing <= (100 - percent) * both)
+        & _close(F.col("x.bits"), F.col("y.bits"), F.col("x.n_shingles") + F.col("y.n_shingles"), percent)
     )
     rest = x.join(y, apart).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     more = work.store(_links(work.store(rest), sets, percent))

@@ -35,11 +35,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
+    """At least ``n`` powers of ``base``. A worker keeps those for one block, but not the longer table of a very long text."""
     have = _powers.get(name)
     if have is None or len(have) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
-        have = _powers[name] = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if n <= BLOCK_BYTES + 1:
+            _powers[name] = have
     return have
 
 

@@ -1,8 +1,10 @@
 """Corpus operators against brute-force results on small tables with odd rows (all texts are made up for the tests)."""
 
+import gzip
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -10,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard_join, language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc, words
+from touchline.llm import html_text, jaccard_join, language_codes, latent_leaks, line_spread, packing, passage_attention, rule_ledger, sharding, site_templates, warc, words
 from touchline.llm.jaccard_join import near_duplicate_groups
 from touchline.llm.tables import Workspace, connected_components
 
@@ -123,7 +125,7 @@ def test_widespread_lines_go_and_copies_stay(spark, monkeypatch, shipped):
     rows = [(k, f"own text number {k} that is long enough\n  Accept all \n\nmore of {k}", f"s{k % 4}", k, "x") for k in range(8)]
     rows += [(20 + k, "the same whole page", f"s{k}", 0, "x") for k in range(4)] + [(30, None, "s1", 0, "x"), (31, "", None, 0, "x"), (32, "rare\nAccept all but longer by far", None, 0, "x")]
     table = spark.createDataFrame(rows, DOCS)
-    found = {r.doc_id: (r.text, r.removed_lines) for r in line_spread.remove_widespread_lines(table, min_sites=4).collect()}
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_spread.remove_widespread_lines(table, min_sites=4, min_words=2).collect()}
     assert found == {d: (t.replace("\n  Accept all ", ""), 1) if d < 8 else (t, 0) for d, t, *_ in rows}
 
 
@@ -140,11 +142,13 @@ def test_widespread_lines_go_whatever_their_share(spark, monkeypatch, shipped):
     assert found == {**{k: ("\n" + own, 1) for k, _, _, own in rows}, 20: (f"{notice}\n \n", 0)}
 
 
-@pytest.mark.parametrize(("sites", "least"), [(2, 3), (5, 3), (20, 5), (60, 10)])
-def test_widespread_depends_on_the_number_of_sites(spark, sites, least):
-    rows = [(k, f"own {k}" + "\nshared" * (k < least) + "\nrarer" * (k < least - 1), f"s{k}") for k in range(sites)]
-    found = line_spread.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert {r.doc_id: r.text for r in found.collect()} == {k: t.replace("\nshared", "") if sites >= least else t for k, t, _ in rows}
+def test_lines_of_code_and_short_lines_stay(spark):
+    """Twelve sources whose files share short lines, and a licence line that four or five of them hold (made up for the test)."""
+    four, five = "this file may be copied by its four owners", "this file may be copied by anyone at all"
+    rows = [(k, f"def f{k}(x):\n    if x:\n        return None\n    else:\n        return {k}" + f"\n{four}" * (k < 4) + f"\n{five}" * (k < 5), f"s{k}", 7) for k in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, cut int")
+    found = {r.doc_id: (r.text, r.cut) for r in line_spread.remove_widespread_lines(table).collect()}
+    assert found == {k: (t.replace(f"\n{five}", ""), 7) for k, t, *_ in rows}
 
 
 def test_packing_round_trip(docs, texts, empty):
@@ -165,6 +169,18 @@ def test_packing_round_trip(docs, texts, empty):
     assert packing.pack(empty, content).count() == 0
 
 
+def test_special_tokens_in_texts(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    content = open(path, encoding="utf-8").read()
+    rows = [(0, "One <|endoftext|> two"), (1, "x<|startoftext|><|endoftext|>Y, <|ENDOFTEXT|> <|endoftext|"), (2, "<|endoftext|>"), (3, "plain <| words |>")]
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), content).toPandas().sort_values(["doc_id", "start"])
+    for k, text in rows:
+        ids = np.array([*Tokenizer.from_str(content).encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert b"".join(found[found.doc_id == k].ids) == ids.tobytes()
+
+
 def test_cuts_are_the_cheapest():
     def brute(at, penalty, window):
         """Least cost over all cuts, the open rest free."""
@@ -262,6 +278,48 @@ def test_site_template_goes(spark):
     assert found[20].startswith("Site menu\nHome\nTitle 20") and found[21] == found[22] == ""
 
 
+def test_article_text_stays(spark):
+    """Pages (made up) whose text other rules could take for something else."""
+    long = "A long report on the season. " * 5
+    pages = {
+        f"<main><p>{long}</p><article>Teaser</article></main>": f"{long.strip()}\nTeaser",
+        f"<article><p class='share-price'>{long}</p><p class=ad-hoc>Two</p><figure id=Banner-history>Three</figure></article>": f"{long.strip()}\nTwo\nThree",
+        f"<article><p>{long}</p><div class='comment-list'>Nice!</div><article class=comment>Me too</article></article><div class=site-footer>Imprint</div>": long.strip(),
+    }
+    rows = [(k, f"https://a{k}.example/", html) for k, html in enumerate(pages)]
+    # Sixty copies of one article under other addresses, and a notice that no name gives away.
+    rows += [(100 + k, f"https://b.example/{k}", f"<div>Read this notice first</div><article><div><p>{long}</p></div></article><div>Call {k}</div>") for k in range(60)]
+    rows += [(200 + k, f"https://b.example/x{k}", f"<div>Read this notice first</div><p>Story {k}</p>") for k in range(20)]
+    found = {r.page_id: r.main_text for r in site_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(len(pages))] == list(pages.values())
+    assert all(found[100 + k] == long.strip() for k in range(60)) and all(found[200 + k] == f"Story {k}" for k in range(20))
+
+
+@pytest.mark.parametrize("part", ['<a href="', "<a href='x>", "<b>", "<b><hr>", "<div></p>", "<!", "<", "<li><div>", "<p><i>", "<!--"])
+def test_broken_pages_take_linear_time(part):
+    began = time.process_time()
+    html_text.hash_subtrees(html_text.parse(part * (1_000_000 // len(part))))
+    html_text.parse("<div>" * 100_000 + "</p></span>" * 50_000)
+    assert time.process_time() - began < 20
+
+
+def test_tags_after_an_open_quote():
+    root = html_text.parse('<p class="a>b">one</p><p title="x>two</p><!-- no --><p>three')
+    assert html_text.blocks(root, lambda e: False) == ["one", "two", "three"]
+
+
+def test_compressed_bodies():
+    one, two = gzip.compress(b"first "), gzip.compress(b"second" * 50_000)
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
+    assert warc.read_response(head + one + two)[2:] == (one + two, b"first " + b"second" * 50_000)
+    assert warc.read_response(head + one + b"damaged")[3] == b"first " and warc.read_response(head + b"plain")[3] == b"plain"
+
+
+def test_quality_without_labels(spark, docs):
+    model = passage_attention.fit(spark.createDataFrame([], "text string, quality int"), "text", "quality")
+    assert {r.score for r in passage_attention.score_documents(docs, model).collect()} == {0.5}
+
+
 def test_warc_round_trip(spark, tmp_path):
     body = "<title>T é</title><p>Hello <b>w</b>orld<a href='/x'>link</a><script>no</script>".encode()
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-A: 1\r\nTransfer-Encoding: chunked\r\n\r\n"

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACE = re.compile(r"\s+")
 
@@ -19,15 +20,24 @@ INLINE = frozenset(
 )
 #: An opening tag of the key ends an open element of the value.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_SCOPES = frozenset("li dt dd tr td th option ul ol dl table select".split())
 
 
 @dataclass(slots=True)
 class Element:
+    """``block`` and ``scope`` are the nearest element, itself included, that is not inline and that bounds list items or cells."""
+
     name: str
     attributes: str
     parent: Element | None
     children: list[Element | str] = field(default_factory=list)
     digest: int = 0
+    block: Element = field(init=False, repr=False)
+    scope: Element = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self.block = self.parent.block if self.parent and self.name in INLINE else self
+        self.scope = self.parent.scope if self.parent and self.name not in _SCOPES else self
 
     def attribute(self, name: str) -> str | None:
         for key, *values in _ATTRIBUTE.findall(self.attributes):
@@ -37,44 +47,66 @@ class Element:
 
 
 def parse(source: str) -> Element:
-    """The element tree of a page. Stray and missing end tags are tolerated; comments are left out."""
+    """The element tree of a page, in time proportional to its length.
+
+    Stray and missing end tags are tolerated; comments are left out. From a quote that never ends on,
+    tags end at the next ``>`` whatever their quotes say.
+    """
     root = here = Element("", "", None)
-    at = 0
-    while match := _TOKEN.search(source, at):
+    open_names: dict[str, int] = {}
+    at, quotes = 0, True
+
+    def close(element: Element) -> Element:
+        """End an open element and all that is open inside it; returns where the page goes on."""
+        inner = here
+        while inner is not element.parent:
+            open_names[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
+    while match := _MARKUP.search(source, at):
+        comment, slash, name = match.groups()
+        if comment:
+            end = source.find("-->", match.end())
+            end = end + 2 if end >= 0 else len(source)
+        else:
+            end = _ATTRIBUTES.match(source, match.end()).end() if name and quotes else len(source)
+            if source[end : end + 1] != ">":
+                quotes = quotes and not name
+                end = source.find(">", match.end())
+                if end < 0:
+                    break
         if match.start() > at:
             here.children.append(source[at : match.start()])
-        at = match.end()
-        if not match[2]:
+        at = end + 1
+        if not name:
             continue
-        name = match[2].lower()
-        if match[1]:
-            open_ = here
-            while open_.parent and open_.name != name:
-                open_ = open_.parent
-            if open_.parent:
-                here = open_.parent
+        attributes, name = source[match.end() : end], name.lower()
+        if slash:
+            if open_names.get(name):
+                element = here
+                while element.name != name:
+                    element = element.parent
+                here = close(element)
             continue
-        if name not in INLINE and name != "br":
-            open_ = here
-            while open_.parent and open_.name in INLINE:
-                open_ = open_.parent
-            if open_.name == "p":
-                here = open_.parent
+        if name not in INLINE and name != "br" and here.block.name == "p":
+            here = close(here.block)
         ends = CLOSED_BY.get(name)
         if ends:
-            open_ = here
-            while open_.parent and open_.name not in ends and open_.name not in ("ul", "ol", "dl", "table", "select"):
-                open_ = open_.parent
-            if open_.name in ends:
-                here = open_.parent
-        element = Element(name, match[3], here)
+            scope = here.scope
+            while scope.parent and scope.name not in ends and scope.name not in ("ul", "ol", "dl", "table", "select"):
+                scope = scope.parent.scope
+            if scope.name in ends:
+                here = close(scope)
+        element = Element(name, attributes, here)
         here.children.append(element)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(source, at)
             element.children.append(source[at : end.start() if end else len(source)])
             at = end.end() if end else len(source)
-        elif name not in VOID and not match[3].endswith("/"):
+        elif name not in VOID and not attributes.endswith("/"):
             here = element
+            open_names[name] = open_names.get(name, 0) + 1
     if at < len(source):
         here.children.append(source[at:])
     return root

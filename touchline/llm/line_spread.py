@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import Workspace
+from touchline.llm.tables import Workspace, unused_names
 
 SPACES = " \t\n\x0b\x0c\r"
 SKETCH_BITS = 10
@@ -20,6 +20,10 @@ SKETCH_BITS = 10
 MARGIN = 4 * 1.04 / (1 << SKETCH_BITS) ** 0.5
 #: Up to this many shared lines, 8 bytes each, are sent to all tasks; more are joined.
 SHIPPED_LINES = 1_000_000
+#: A line is widespread from this many distinct sites on. Shorter lines than ``MIN_WORDS`` words, such as
+#: ``else:`` or a single heading, stand on many sites by chance and are no boilerplate by that alone.
+MIN_SITES = 5
+MIN_WORDS = 5
 
 
 def _trimmed(line):
@@ -36,33 +40,28 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact)
 
 
-def least_sites(docs: DataFrame, site: str) -> int:
-    """How many sites make a line widespread: a quarter of the distinct sites, but at least 3 and at most 10."""
-    return min(max(-(-docs.select(F.col(site).cast("string").alias("site")).where("site is not null").distinct().count() // 4), 3), 10)
-
-
-def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int | None = None) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the lines that at least ``min_sites`` sites share taken out of the text.
 
-    Without ``min_sites``, a quarter of the table's distinct sites is enough, but no fewer than 3 and no more than 10.
-    Lines compare without surrounding white space; blank lines stay. Shared lines go
+    Only lines of at least ``min_words`` words count; neither number depends on the table. Lines compare without surrounding white space; blank lines stay. Shared lines go
     whatever their part of a text is. Only a text without any line of its own is itself a copy rather than
     a page with boilerplate: it stays whole, for a document-level operator to judge. Of a copy that was
     edited, the edited lines are its own, and they alone stay. Adds ``removed_lines``, the count taken out. Null and empty texts return as they are. Ids are unique;
     a row with a null id keeps its text. Rows and all other columns stay.
     """
     work = Workspace(docs.sparkSession, "line-spread")
-    min_sites = least_sites(docs, site) if min_sites is None else min_sites
+    doc, cut = unused_names(docs, "doc", "cut")
     split = F.posexplode(F.split(text, "\n")).alias("at", "raw")
-    lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), F.col(site).cast("string").alias("site"), split)
-    lines = lines.where(_trimmed("raw") != "").select("_doc", "site", "at", F.xxhash64(_trimmed("raw")).alias("line"))
+    lines = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias(doc), F.col(site).cast("string").alias("site"), split)
+    long_enough = F.col("raw").rlike(rf"^\s*+(?:\S++\s++){{{max(min_words, 1) - 1}}}\S")
+    lines = lines.where(long_enough).select(doc, "site", "at", F.xxhash64(_trimmed("raw")).alias("line"))
     spread = work.store(widespread_lines(lines.select("line", "site"), min_sites))
     if spread.count() <= SHIPPED_LINES:
         return _removed_in_place(docs, text, doc_id, np.sort(spread.toPandas()["line"].to_numpy(np.int64)))
-    marked = lines.join(spread, "line", "left_semi").groupBy("_doc").agg(F.collect_set("at").alias("_cut"))
-    joined = docs.join(work.store(marked), F.col(doc_id) == F.col("_doc"), "left")
-    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_cut", i))
-    return _with_text(joined, docs.columns, text, F.col("_cut").isNotNull(), kept, F.size("_cut"))
+    marked = lines.join(spread, "line", "left_semi").groupBy(doc).agg(F.collect_set("at").alias(cut))
+    joined = docs.join(work.store(marked), F.col(doc_id) == F.col(doc), "left")
+    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(cut, i))
+    return _with_text(joined, docs.columns, text, F.col(cut).isNotNull(), kept, F.size(cut))
 
 
 def _with_text(rows: DataFrame, columns: list[str], text: str, changed: Column, kept: Column, removed: Column) -> DataFrame:
@@ -87,11 +86,12 @@ def _removed_in_place(docs: DataFrame, text: str, doc_id: str, spread: np.ndarra
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(hit, pa.bool_()))
 
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    rows = docs.withColumn("_cut", is_spread(F.transform(lines, lambda x: F.xxhash64(_trimmed(x)))))
-    changed = F.col(doc_id).isNotNull() & F.array_contains("_cut", True)
-    return _with_text(rows, docs.columns, text, changed, F.filter(lines, lambda x, i: ~F.col("_cut")[i]), F.size(F.filter("_cut", lambda cut: cut)))
+    (cut,) = unused_names(docs, "cut")
+    rows = docs.withColumn(cut, is_spread(F.transform(lines, lambda x: F.xxhash64(_trimmed(x)))))
+    changed = F.col(doc_id).isNotNull() & F.array_contains(cut, True)
+    return _with_text(rows, docs.columns, text, changed, F.filter(lines, lambda x, i: ~F.col(cut)[i]), F.size(F.filter(cut, lambda gone: gone)))
 
 
 def documents_without_widespread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the lines removed that many sources share: a quarter of them, at least 3 and at most 10."""
+    """Every document with the lines removed of five words or more that at least five sources share."""
     return remove_widespread_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "text", "source", "removed_lines")

@@ -50,6 +50,7 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -84,13 +85,38 @@ class WordTokens:
         return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each word."""
+        """All ids in order, and the number of ids of each word.
+
+        Words that hold a special token, whose case matters, are encoded alone and not remembered.
+        """
+        text, marked = data.tobytes(), set()
+        for token in self.special:
+            at = text.find(token)
+            while at >= 0:
+                marked.add(int(np.searchsorted(starts, at, "right")) - 1)
+                at = text.find(token, at + len(token))
+        if not marked:
+            return self._encode(data, starts, ends)
+        place = np.array(sorted(marked))
+        self.tokenizer.encode_special_tokens = False
+        special = [self.tokenizer.encode(text[starts[k] : ends[k]].decode("utf-8", "replace"), add_special_tokens=False).ids for k in place]
+        self.tokenizer.encode_special_tokens = True
+        plain = np.ones(len(starts), bool)
+        plain[place] = False
+        lengths = np.zeros(len(starts), np.int64)
+        known, lengths[plain] = self._encode(data, starts[plain], ends[plain])
+        lengths[place] = [len(x) for x in special]
+        ids, own = np.zeros(lengths.sum(), np.uint32), np.repeat(plain, lengths)
+        ids[own], ids[~own] = known, np.concatenate(special)
+        return ids, lengths
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A mark after a letter is a token of its own: without it, more words are known already.
         last = np.maximum(ends - 1, starts)
         marked = _MARKS[data[last]] & (last > starts) & _LETTERS[data[last - 1]] if len(starts) else np.zeros(0, bool)
         if marked.any():
             place = np.flatnonzero(marked)
-            ids, lengths = self.encode(data, np.insert(starts, place + 1, last[place]), np.insert(np.where(marked, last, ends), place + 1, ends[place]))
+            ids, lengths = self._encode(data, np.insert(starts, place + 1, last[place]), np.insert(np.where(marked, last, ends), place + 1, ends[place]))
             return ids, np.add.reduceat(lengths, np.arange(len(starts)) + np.cumsum(marked) - marked)
         hashes, first, inverse = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > _CACHED_WORDS:

@@ -110,7 +110,10 @@ def train(x: np.ndarray, bags: np.ndarray, y: np.ndarray, hidden: int = 24, gate
 
 
 def fit(rows: DataFrame, text: str, label: str) -> dict[str, np.ndarray]:
-    """Train on a bounded table of labelled rows; Spark encodes the passages, the small fit runs on the driver."""
+    """Train on a bounded table of labelled rows; Spark encodes the passages, the small fit runs on the driver.
+
+    Without labelled rows, the model scores every text 0.5.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +124,7 @@ def fit(rows: DataFrame, text: str, label: str) -> dict[str, np.ndarray]:
 
     table = rows.select(text, F.col(label).cast("int").alias("label")).mapInArrow(encode, "label int, x binary").toArrow()
     if not table.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return {k: np.zeros_like(v) if k == "c" else v for k, v in train(np.zeros((1, FEATURES)), np.array([1]), np.array([0]), steps=0).items()}
     parts = table["x"].to_pylist()
     x = np.frombuffer(b"".join(parts), np.float32).reshape(-1, FEATURES).astype(float)
     return train(x, np.array([len(p) // (4 * FEATURES) for p in parts]), table["label"].to_numpy())

@@ -26,6 +26,17 @@ class Workspace:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front until no column of ``table`` has them."""
+    taken = {c.lower() for c in table.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); a component is its smallest node.
 

@@ -25,6 +25,7 @@ from touchline.session import ship_package
 
 FORMAT = "WARC/1.1"
 RECORD = "record_id string, type string, refers_to string, target_uri string, date string, content_type string, block_digest string, content_length long, block string"
+READ_BYTES = 1 << 16
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the URL namespace of RFC 4122
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _NOT_TEXT = frozenset(("script", "style", "template", "noscript", "head", "title", "iframe", "textarea", "noembed", "noframes"))
@@ -34,10 +35,11 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def read_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, headers and decoded body of an HTTP response.
+def read_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes, bytes]:
+    """Status line, headers, payload and decoded body of an HTTP response.
 
-    Chunked, gzip and deflate bodies are decoded; a damaged one is kept as far as it can be read.
+    The payload is the message without its transfer coding. Gzip and deflate are decoded in the body
+    alone; a damaged one is kept as far as it can be read.
     """
     head, gap, body = message.partition(b"\r\n\r\n")
     if not gap:
@@ -54,14 +56,25 @@ def read_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
             parts.append(body[end + 2 : end + 2 + n])
             at = end + 4 + n
         body = b"".join(parts) or body
-    coding = lower.get("content-encoding", "")
+    return first, headers, body, _decompressed(body, lower.get("content-encoding", ""))
+
+
+def _decompressed(body: bytes, coding: str) -> bytes:
+    """The content of all members of a gzip or deflate body, as far as they can be read; any other body as it is."""
     for bits in {"gzip": (47,), "x-gzip": (47,), "deflate": (15, -15)}.get(coding, ()):
+        parts, at, reader = [], 0, zlib.decompressobj(bits)
         try:
-            body = zlib.decompressobj(bits).decompress(body)
-            break
+            while at < len(body):
+                part = body[at : at + READ_BYTES]
+                parts.append(reader.decompress(part))
+                at += len(part) - len(reader.unused_data)
+                if reader.eof:
+                    reader = zlib.decompressobj(bits)
         except zlib.error:
-            continue
-    return first, headers, body
+            if not any(parts):
+                continue
+        return b"".join(parts)
+    return body
 
 
 def _decode(body: bytes, content_type: str) -> str:
@@ -77,7 +90,7 @@ def _one_line(value: str) -> str:
 
 
 def _derive(record_id: str | None, uri: str | None, date: str | None, block: bytes | None, block_digest: str | None, payload_digest: str | None) -> Iterator[tuple]:
-    status, headers, body = read_response(block or b"")
+    status, headers, payload, body = read_response(block or b"")
     kind = next((v for k, v in headers if k.lower() == "content-type"), "")
     text, title, links = "", "", []
     if "html" in kind.lower() or not kind:
@@ -93,7 +106,7 @@ def _derive(record_id: str | None, uri: str | None, date: str | None, block: byt
                     links.append(link)
     elif kind.lower().startswith("text/"):
         text = _decode(body, kind)
-    fields = [("source-record", record_id), ("source-block-digest", block_digest or digest(block or b"")), ("source-payload-digest", payload_digest or digest(body)), ("http-status", status)]
+    fields = [("source-record", record_id), ("source-block-digest", block_digest or digest(block or b"")), ("source-payload-digest", payload_digest or digest(payload)), ("http-status", status)]
     fields += [(f"http-header-{k.lower()}", v) for k, v in headers] + [("title", title)] + [("outlink", x) for x in dict.fromkeys(links)]
     metadata = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in fields if v)
     for name, content_type, content in (("metadata", "application/warc-fields", metadata), ("conversion", "text/plain; charset=utf-8", text)):

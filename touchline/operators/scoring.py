@@ -94,6 +94,21 @@ def brier(preds: DataFrame, keys: list[str]) -> DataFrame:
     return preds.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"), F.avg(squared_error()).alias("brier"))
 
 
+def calibration(preds: DataFrame, bands: int = 10) -> DataFrame:
+    """Per minute, class and probability band: forecasts, their mean probability and how often the class came true.
+
+    Every prediction row holds one forecast per class. Bands are equally wide; a probability of 1 is in the last.
+    """
+    forecasts = F.array(*[
+        F.struct(F.lit(c).alias("outcome"), F.col(p).alias("p"), (F.col("true_outcome") == c).alias("hit"))
+        for c, p in zip(CLASSES, ("prob_loss", "prob_draw", "prob_win"))
+    ])
+    band = F.least(F.greatest(F.floor(F.col("p") * bands), F.lit(0)), F.lit(bands - 1)).cast("int")
+    return preds.select("minute", F.inline(forecasts)).groupBy("minute", "outcome", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg("p").alias("mean_predicted"), (F.count_if("hit") / F.count(F.lit(1))).alias("observed_frequency")
+    )
+
+
 def evaluate(preds: DataFrame) -> DataFrame:
     """Per minute and class: sensitivity, specificity, both F1 scores and the minute's Brier score."""
     rates = confusion_rates(preds)

@@ -28,19 +28,19 @@ _WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
 
 
-def value_schema(keys: list[str]) -> T.StructType:
-    """Schema of one ``<value>`` element, with a ``<key>_type`` leaf for every event key."""
-    fields = [T.StructField(f, _LEAF) for f in _VALUE_FIELDS]
+def value_schema(keys: list[str], more: tuple[str, ...] = ()) -> T.StructType:
+    """Schema of one ``<value>`` element, with a ``<key>_type`` leaf for every event key and the leaves ``more``."""
+    fields = [T.StructField(f, _LEAF) for f in (*_VALUE_FIELDS, *more)]
     fields += [T.StructField(f"{k}_type", _LEAF) for k in keys]
     coords = T.StructType([T.StructField("value", _LEAF)])
     fields.append(T.StructField("coordinates", T.ArrayType(coords)))
     return T.StructType(fields)
 
 
-def cell_schema(keys: list[str]) -> T.StructType:
+def cell_schema(keys: list[str], more: tuple[str, ...] = ()) -> T.StructType:
     """Schema of a whole cell: the root's ``<value>`` children plus the corrupt-record column."""
     return T.StructType([
-        T.StructField("value", T.ArrayType(value_schema(keys))),
+        T.StructField("value", T.ArrayType(value_schema(keys, more))),
         T.StructField(CORRUPT, T.StringType()),
     ])
 
@@ -97,9 +97,12 @@ def single_root(xml: Column, root: Column, names: list[str]) -> Column:
     return ends & F.when(several, roots == 1).otherwise(True)
 
 
-def parse_cells(cells: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame:
-    """Add ``parsed``: the cell's ``<value>`` children, or a corrupt-record text when malformed."""
-    parsed = F.from_xml(F.col("xml"), cell_schema(keys), XML_OPTIONS)
+def parse_cells(cells: DataFrame, keys: list[str] = EVENT_KEYS, more: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``parsed``: the cell's ``<value>`` children, or a corrupt-record text when malformed.
+
+    ``more`` names leaves of ``<value>`` to read besides those of the incident columns.
+    """
+    parsed = F.from_xml(F.col("xml"), cell_schema(keys, more), XML_OPTIONS)
     whole = single_root(F.col("xml"), F.col("event_key"), keys)
     return cells.withColumn("parsed", parsed).withColumn(
         "parsed", F.col("parsed").withField(CORRUPT, F.when(whole, F.col(f"parsed.{CORRUPT}")).otherwise(F.col("xml")))

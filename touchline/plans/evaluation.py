@@ -58,6 +58,11 @@ def brier_by_minute(spark: SparkSession, data_dir: str, league: int = DEFAULT_LE
     return sc.brier(predict_outcomes(spark, data_dir, league), ["minute"]).select("minute", "games", "brier")
 
 
+def calibration_by_minute(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+    """Reliability of the stand-in forecasts: observed frequency against predicted probability, in ten bands."""
+    return sc.calibration(predict_outcomes(spark, data_dir, league))
+
+
 def write_predictions(preds: DataFrame, path: str) -> DataFrame:
     """Store predictions partitioned by minute, one task (and file) per minute: minutes are
     equally large, so this writes 90 files rather than tasks x 90."""

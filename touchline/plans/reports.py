@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import strict_timestamp
 from touchline.operators import incidents as inc
+from touchline.operators import possession as ps
 from touchline.operators.shred import strip_ws
 from touchline.plans.extraction import league_incidents
 from touchline.schemas import EVENT_KEYS, PLAYER_SLOTS
@@ -57,6 +58,11 @@ def goal_total_check(spark: SparkSession, data_dir: str, league: int = DEFAULT_L
     return joined.filter((F.col("home_team_goal") != F.col("event_home")) | (F.col("away_team_goal") != F.col("event_away")))
 
 
+def possession_profile(spark: SparkSession, data_dir: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+    """Mean home share of possession per game and quarter of an hour."""
+    return ps.possession_by_band(ps.snapshots(read_matches(spark, data_dir, league=league, columns=["possession"])))
+
+
 def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home wins, draws, away wins and unscored matches per league and season."""
     m = read_matches(spark, data_dir, columns=["league_id", "season", "home_team_goal", "away_team_goal"])

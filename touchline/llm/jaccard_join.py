@@ -71,8 +71,14 @@ def shingle_counts(docs: DataFrame, text: str, width: int, counters: int) -> np.
     return result
 
 
+def _parity_bits(shingles: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """``BITS`` longs for each of ``n`` sets, holding the parity of its elements by hash; ``rows`` tells whose each shingle is."""
+    odd = np.bincount(rows * 64 * BITS + (shingles % np.uint64(64 * BITS)).astype(np.int64), minlength=n * 64 * BITS) & 1
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, n * BITS + 1, BITS, dtype=np.int32)), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))
+
+
 def _prefixes(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """doc_id, set size, a 128-bit signature of the set, and its prefix."""
+    """doc_id, set size, a 128-bit signature and the parity bits of the set, and its prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,34 +98,25 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray, width
                         batch.column(0).slice(first, len(sizes)),
                         pa.array(sizes.astype(np.int64)),
                         *(pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums),
+                        _parity_bits(shingles, rows, len(sizes)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix.view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "s1", "s2", "prefix"],
+                    ["doc_id", "n_shingles", "s1", "s2", "bits", "prefix"],
                 )
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).mapInArrow(run, "doc_id long, n_shingles long, s1 long, s2 long, prefix array<long>")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).mapInArrow(run, "doc_id long, n_shingles long, s1 long, s2 long, bits array<long>, prefix array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """node, its whole shingle set, and ``BITS`` longs holding the parity of elements by hash."""
+    """node and its whole shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, shingles, offsets in words.shingle_sets(batch.column(1), width):
-                n = len(offsets) - 1
-                rows = np.repeat(np.arange(n), np.diff(offsets))
-                odd = np.bincount(rows * 64 * BITS + (shingles % np.uint64(64 * BITS)).astype(np.int64), minlength=n * 64 * BITS) & 1
-                bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, n),
-                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, n * BITS + 1, BITS, dtype=np.int32)), pa.array(bits)),
-                    ],
-                    ["node", "shingles", "bits"],
-                )
+                sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), sets], ["node", "shingles"])
 
-    return docs.mapInArrow(run, "node long, shingles array<long>, bits array<long>")
+    return docs.mapInArrow(run, "node long, shingles array<long>")
 
 
 def _close(x: Column, y: Column, both: Column, percent: int) -> Column:
@@ -128,11 +125,15 @@ def _close(x: Column, y: Column, both: Column, percent: int) -> Column:
     return (100 + percent) * differing <= (100 - percent) * both
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; only texts that are in a pair are shingled again and moved."""
+    pairs = work.store(pairs)
+    compared = work.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sets = work.store(_sets(texts.join(compared, "node", "left_semi"), width))
     one, other = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    linked = pairs.join(one, "a").join(other, "b").where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
+    return work.store(linked.select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = words.SHINGLE_WORDS, percent: int = 80, counters: int = COUNTERS) -> DataFrame:
@@ -170,13 +171,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     starts = starts.where(near(F.col("n_shingles"), F.col("n_pivot"))).select(F.col("pivot").alias("a"), F.col("leader").alias("b"), (F.col("n_shingles") + F.col("n_pivot")).alias("both"))
     starts = starts.unionByName(nodes.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"), (2 * F.col("n_shingles")).alias("both")))
 
-    crowded = nodes.where("members > 1").select("node").unionByName(shared.select("leader").distinct().withColumnRenamed("leader", "node")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text))
-    sets = work.store(_sets(texts.join(crowded, "node", "left_semi"), width))
-    bits = sets.select("node", "bits")
+    bits = filled.select(F.col("doc_id").alias("node"), "bits")
     one, other = (bits.select(F.col("node").alias(k), F.col("bits").alias(f"bits_{k}")) for k in "ab")
     starts = starts.join(one, "a").join(other, "b").where(_close(F.col("bits_a"), F.col("bits_b"), F.col("both"), percent)).select("a", "b")
-    links = work.store(_links(work.store(starts), sets, percent))
+    links = _links(starts, texts, width, percent, work)
     found = connected_components(links, work)
 
     # Second comparisons: members that lie apart from the pivot's component, with all others of their bucket.
@@ -200,12 +199,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         & _close(F.col("x.bits"), F.col("y.bits"), F.col("x.n_shingles") + F.col("y.n_shingles"), percent)
     )
     rest = x.join(y, apart).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    more = work.store(_links(work.store(rest), sets, percent))
+    more = _links(rest, texts, width, percent, work)
     if more.head(1):
         found = connected_components(links.unionByName(more), work)
 
     component = nodes.join(found, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
-    return prefixes.drop("prefix").join(component, key, "left").select(
+    return prefixes.drop("prefix", "bits").join(component, key, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 

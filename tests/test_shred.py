@@ -66,3 +66,10 @@ def test_null_report_counts_nulls(spark, data_root):
     for c in [f.name for f in INCIDENTS.fields]:
         n = inc.filter(F.col(c).isNull()).count()
         assert report.get(c, 0) == n
+
+
+def test_each_cell_is_parsed_once(spark, data_root):
+    """Filters and projections on parsed fields must not repeat the parse; the second call looks for a second root."""
+    incidents = extraction.league_incidents(spark, f"{data_root}/odd").filter("elapsed is not null and type <> 'card' and subtype1 is null")
+    plan = incidents._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_xml(") <= 2

@@ -133,3 +133,18 @@ def test_features_at_minute_prefix(spark):
     assert len(rows[(1, 1)]) == 8 + 3 and len(rows[(1, 90)]) == 720 + 3
     assert rows[(1, 90)][:8 * 45] == rows[(1, 45)][:8 * 45]
     assert rows[(1, 90)][-3:] == [70.0, 75.0, 1.0]
+
+
+def test_running_totals_of_sparse_minutes(spark):
+    """Entries at the first, a middle and the last minute; the pair without entries stays at 0."""
+    sparse = spark.createDataFrame([(7, "goal", "Home", 90, 1), (7, "goal", "Home", 1, 2), (7, "goal", "Home", 45, 1), (7, "card", "Away", 3, 5)],
+                                   "game_id long, type string, Team_HA string, elapsed int, n long")
+    row = tl.grids_from_sparse(sparse, ["card", "goal"]).first()
+    assert row.totals == [0] * 90 + [0] * 2 + [5] * 88 + [2] * 44 + [3] * 45 + [4] + [0] * 90
+
+
+def test_features_at_minute_with_missing_minutes(spark):
+    counts = {"Home_goal_cum_1": 1, "Home_goal_cum_3": 2, "Away_goal_cum_3": 4}
+    table = spark.createDataFrame([(7, counts, 0.5, -0.5, 1, 0)], "game_id long, counts map<string,long>, home_team_strength double, away_team_strength double, intercept long, Outcome int")
+    rows = {r.minute: r.features for r in ft.features_at_minute(table, 4).collect()}
+    assert rows == {1: [1, 0.5, -0.5, 1], 2: [1, 0.5, -0.5, 1], 3: [1, 4, 2, 0.5, -0.5, 1], 4: [1, 4, 2, 0.5, -0.5, 1]}

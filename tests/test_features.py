@@ -7,6 +7,7 @@ from touchline.operators import features as ft
 from touchline.operators import incidents as inc
 from touchline.operators import strength as st
 from touchline.operators import timeline as tl
+from touchline.plans import features as feature_plans
 from touchline.schemas import PLAYER_SLOTS
 
 INCIDENT_COLUMNS = "game_id long, id long, type string, subtype1 string, team long, elapsed long"
@@ -148,3 +149,9 @@ def test_features_at_minute_with_missing_minutes(spark):
     table = spark.createDataFrame([(7, counts, 0.5, -0.5, 1, 0)], "game_id long, counts map<string,long>, home_team_strength double, away_team_strength double, intercept long, Outcome int")
     rows = {r.minute: r.features for r in ft.features_at_minute(table, 4).collect()}
     assert rows == {1: [1, 0.5, -0.5, 1], 2: [1, 0.5, -0.5, 1], 3: [1, 4, 2, 0.5, -0.5, 1], 4: [1, 4, 2, 0.5, -0.5, 1]}
+
+
+def test_joined_rows_are_kept_without_maps(spark, data_root):
+    """Statistics and the table read the same stored rows, which hold sparse counts and no map of 1,440 names."""
+    plan = feature_plans.feature_matrix(spark, f"{data_root}/sf0.001")._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation [" in plan and "map" not in plan.split("InMemoryRelation [")[1].split("]")[0] and "entries" in plan.split("InMemoryRelation [")[1].split("]")[0]

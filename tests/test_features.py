@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import features as ft
 from touchline.operators import incidents as inc
+from touchline.operators import scoring as sc
 from touchline.operators import strength as st
 from touchline.operators import timeline as tl
 from touchline.plans import features as feature_plans
@@ -155,3 +156,8 @@ def test_joined_rows_are_kept_without_maps(spark, data_root):
     """Statistics and the table read the same stored rows, which hold sparse counts and no map of 1,440 names."""
     plan = feature_plans.feature_matrix(spark, f"{data_root}/sf0.001")._jdf.queryExecution().withCachedData().toString()
     assert "InMemoryRelation [" in plan and "map" not in plan.split("InMemoryRelation [")[1].split("]")[0] and "entries" in plan.split("InMemoryRelation [")[1].split("]")[0]
+
+
+def test_forecasts_read_goal_counts_only(spark):
+    kept = spark.range(1).select(sc.goal_counts(F.create_map(F.lit("Home_goal_cum_1"), F.lit(1), F.lit("Home_card_cum_1"), F.lit(2))).alias("c")).first().c
+    assert kept == {"Home_goal_cum_1": 1}

@@ -152,10 +152,11 @@ def test_features_at_minute_with_missing_minutes(spark):
     assert rows == {1: [1, 0.5, -0.5, 1], 2: [1, 0.5, -0.5, 1], 3: [1, 4, 2, 0.5, -0.5, 1], 4: [1, 4, 2, 0.5, -0.5, 1]}
 
 
-def test_joined_rows_are_kept_without_maps(spark, data_root):
+def test_joined_rows_are_kept_without_maps(spark):
     """Statistics and the table read the same stored rows, which hold sparse counts and no map of 1,440 names."""
-    plan = feature_plans.feature_matrix(spark, f"{data_root}/sf0.001")._jdf.queryExecution().withCachedData().toString()
-    assert "InMemoryRelation [" in plan and "map" not in plan.split("InMemoryRelation [")[1].split("]")[0] and "entries" in plan.split("InMemoryRelation [")[1].split("]")[0]
+    table = feature_plans.features_of(_matches(spark), _ratings(spark), _incidents(spark))[0]
+    kept = table._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation [")[1].split("]")[0]
+    assert "entries" in kept and "counts" not in kept
 
 
 def test_forecasts_read_goal_counts_only(spark):

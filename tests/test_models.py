@@ -1,6 +1,7 @@
 """The ordered-probit numerics: derivatives against finite differences, recovery of known coefficients."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,10 @@ def test_holdout_role_depends_on_id_only(spark):
     assert 0.08 < share < 0.12
     again = sp.holdout_split(a.repartition(7).union(spark.range(50000, 50010).withColumnRenamed("id", "game_id")))
     assert roles.exceptAll(again.filter(F.col("game_id") < 20000)).isEmpty()
+
+
+def test_curvature_holds_a_bounded_number_of_games():
+    """Five batches of 3 games, one of them empty: no block grows past the batch that fills it, and no game is lost."""
+    batches = [pd.DataFrame({"x": [np.full(2, float(b))] * n, "y": [0] * n, "w": [np.ones(1)] * n}) for b, n in enumerate([3, 3, 0, 3, 3])]
+    blocks = [[len(x) for x, _, _ in block] for block in M._blocks(iter(batches), 5)]
+    assert blocks == [[3, 3], [3, 3]]

@@ -68,8 +68,10 @@ def test_null_report_counts_nulls(spark, data_root):
         assert report.get(c, 0) == n
 
 
-def test_each_cell_is_parsed_once(spark, data_root):
+def test_each_cell_is_parsed_once(spark):
     """Filters and projections on parsed fields must not repeat the parse; the second call looks for a second root."""
-    incidents = extraction.league_incidents(spark, f"{data_root}/odd").filter("elapsed is not null and type <> 'card' and subtype1 is null")
+    cells = spark.createDataFrame([(k, c[0]) for k, c in enumerate(CELLS)], "id long, goal string")
+    incidents = shred.explode_incidents(shred.shred_matches(cells, ["goal"]), ["goal"]).filter("elapsed is not null and type <> 'card' and subtype1 = 'p'")
     plan = incidents._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("from_xml(") <= 2
+    assert [r.id for r in incidents.collect()] == [5]

@@ -9,7 +9,7 @@ from touchline.operators import scoring as sc
 from touchline.operators import strength as st
 from touchline.operators import timeline as tl
 from touchline.plans import features as feature_plans
-from touchline.schemas import PLAYER_SLOTS
+from touchline.schemas import EVENT_KEYS, PLAYER_SLOTS
 
 INCIDENT_COLUMNS = "game_id long, id long, type string, subtype1 string, team long, elapsed long"
 # (game, type, subtype1, team, elapsed) as in the worked example; ids are row numbers.
@@ -159,6 +159,15 @@ def test_joined_rows_are_kept_without_maps(spark):
     assert "entries" in kept and "counts" not in kept
 
 
+def test_cells_are_not_parsed_again_by_readers_of_the_features(spark):
+    """A join of the feature table with itself reads stored counts on both sides."""
+    cell = "<goal><value><id>1</id><subtype>n</subtype><team>10</team><elapsed>5</elapsed></value></goal>"
+    sheets = _matches(spark).select("*", *[F.lit(cell if k == "goal" else None).alias(k) for k in EVENT_KEYS])
+    table = feature_plans.features_of(sheets, _ratings(spark), types=["goal"])[0]
+    both = table.join(table.select("game_id", F.col("counts").alias("again")), "game_id")
+    assert "from_xml" not in both._jdf.queryExecution().withCachedData().toString()
+
+
 def test_forecasts_read_goal_counts_only(spark):
     kept = spark.range(1).select(sc.goal_counts(F.create_map(F.lit("Home_goal_cum_1"), F.lit(1), F.lit("Home_card_cum_1"), F.lit(2))).alias("c")).first().c
     assert kept == {"Home_goal_cum_1": 1}

@@ -99,3 +99,17 @@ def test_curvature_holds_a_bounded_number_of_games():
     batches = [pd.DataFrame({"x": [np.full(2, float(b))] * n, "y": [0] * n, "w": [np.ones(1)] * n}) for b, n in enumerate([3, 3, 0, 3, 3])]
     blocks = [[len(x) for x, _, _ in block] for block in M._blocks(iter(batches), 5)]
     assert blocks == [[3, 3], [3, 3]]
+
+
+def test_forecast_scores_each_game_with_the_models_of_its_fold(spark):
+    """Two folds with different models; minute 2 of fold b has none. Design vectors are not copied for every minute."""
+    x = [0.0] * M.MINUTES + [0.5, 0.0, 1.0]
+    x[:2] = 1.0, 2.0
+    design = spark.createDataFrame([("a", 1, 1, x), ("b", 2, -1, x), ("c", 3, 0, x)], "fold string, game_id long, y int, x array<double>")
+    rows = [("a", 1, [1.0, 1.0, 0.0, 0.0], -1.0, 1.0), ("a", 2, [1.0, -1.0, 0.0, 0.0, 0.25], -1.0, 1.0), ("b", 1, [-3.0, 0.0, 0.0, 0.0], -1.0, 1.0)]
+    models = spark.createDataFrame(rows, "fold string, minute int, beta array<double>, delta1 double, delta2 double")
+    found = M.forecast(design, models, 1)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.fold, r.game_id, r.minute): (r.true_outcome, r.predicted_outcome, r.prob_loss) for r in found.collect()}
+    loss = lambda m: pytest.approx(float(pb.norm_cdf(-1.0 - m)))
+    assert got == {("a", 1, 1): (1, 1, loss(1.5)), ("a", 1, 2): (1, 0, loss(-0.75)), ("b", 2, 1): (-1, -1, loss(-3.0))}

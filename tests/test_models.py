@@ -113,3 +113,16 @@ def test_forecast_scores_each_game_with_the_models_of_its_fold(spark):
     got = {(r.fold, r.game_id, r.minute): (r.true_outcome, r.predicted_outcome, r.prob_loss) for r in found.collect()}
     loss = lambda m: pytest.approx(float(pb.norm_cdf(-1.0 - m)))
     assert got == {("a", 1, 1): (1, 1, loss(1.5)), ("a", 1, 2): (1, 0, loss(-0.75)), ("b", 2, 1): (-1, -1, loss(-3.0))}
+
+
+def test_a_game_is_stored_once_for_all_folds_it_trains(spark, monkeypatch):
+    stored = []
+
+    def fit(design, folds, series, ks, tol):
+        stored.extend(tuple(r.w) for r in design.collect())
+        return np.zeros((folds, len(ks), series * M.MINUTES + 5))
+
+    monkeypatch.setattr(M, "fit_ordered_probit", fit)
+    rows = spark.createDataFrame([(["a"], 0, [1.0]), (["b"], 1, [1.0]), ([], -1, [1.0]), (["a", "b"], 1, [1.0])], "tests array<string>, y int, x array<double>")
+    M._fold_fit(spark, rows, lambda fold: ~F.array_contains("tests", fold), ["a", "b"], 1, new_run_dir(spark, "test-folds"))
+    assert sorted(stored) == [(0.0, 1.0), (1.0, 0.0), (1.0, 1.0)]

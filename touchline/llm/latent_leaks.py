@@ -37,6 +37,8 @@ SHORT_ITEM = 8
 #: Entries of the table of cosines that a task holds at once, and words whose products it adds up at once.
 COSINES = 1 << 21
 WORDS_AT_ONCE = 1 << 15
+#: Half passages whose words' rows of the latent space are held at once, so that they stay in the processor's cache.
+PASSAGES_AT_ONCE = 1 << 7
 RUN_WORDS = 4
 RUN_SLOTS_BITS = 20
 
@@ -79,15 +81,16 @@ def _half_passages(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _half_vectors(hashes: np.ndarray, start: np.ndarray, idf: np.ndarray, space: np.ndarray) -> np.ndarray:
-    """Latent vectors of half passages, added up word by word over all of them at once."""
+    """Latent vectors of half passages: the weights of their words times the words' rows of ``space``."""
     slot, weight = _weights(hashes, idf)
-    length = np.diff(start, append=len(hashes))
-    total = np.zeros((len(start), space.shape[1]), np.float32)
-    for k in range(HALF_PASSAGE):
-        at = np.minimum(start + k, len(hashes) - 1)
-        part = space[slot[at]]
-        part *= np.where(length > k, weight[at], 0)[:, None]
-        total += part
+    place = np.arange(HALF_PASSAGE)
+    at = np.minimum(start[:, None] + place, len(hashes) - 1)
+    weight = np.where(np.diff(start, append=len(hashes))[:, None] > place, weight[at], 0).astype(np.float32)
+    slot = slot[at]
+    total = np.empty((len(start), space.shape[1]), np.float32)
+    for k in range(0, len(start), PASSAGES_AT_ONCE):
+        own = slice(k, k + PASSAGES_AT_ONCE)
+        total[own] = np.matmul(weight[own, None], space.take(slot[own], axis=0))[:, 0]
     return total
 
 
@@ -104,12 +107,11 @@ def _add_products(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_row
     scale = np.where(square > 1e-6 * plain, 1 / np.maximum(square, 1e-12), 0).astype(np.float32)
     vectors = _half_vectors(hashes, start, idf, basis) * scale[:, None]
     order = np.argsort(slot.astype(np.uint16), kind="stable")
+    slot, passage, weight = slot[order], passage[order], weight[order]
     for at in range(0, len(order), WORDS_AT_ONCE):
-        own = order[at : at + WORDS_AT_ONCE]
-        part = vectors[passage[own]]
-        part *= weight[own, None]
-        first = np.flatnonzero(np.diff(slot[own], prepend=-1))
-        total[slot[own[first]]] += np.add.reduceat(part, first, axis=0)
+        first = at + np.flatnonzero(np.diff(slot[at : at + WORDS_AT_ONCE], prepend=-1))
+        for k, begin, end in zip(slot[first].tolist(), first.tolist(), [*first[1:].tolist(), min(at + WORDS_AT_ONCE, len(order))]):
+            total[k] += weight[begin:end] @ vectors.take(passage[begin:end], axis=0)
 
 
 def passage_products(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:

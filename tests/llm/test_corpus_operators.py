@@ -181,6 +181,18 @@ def test_special_tokens_in_texts(spark):
         assert b"".join(found[found.doc_id == k].ids) == ids.tobytes()
 
 
+def test_tasks_of_a_worker_share_one_tokenizer(spark):
+    """Tasks that each load a tokenizer of their own make a worker's memory grow with their number."""
+    from pyspark.sql import functions as F
+
+    content = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    packing.word_tokens.cache_clear()
+    assert packing.word_tokens(content) is packing.word_tokens("".join(list(content)))
+    table = spark.range(0, 60, 1, 12).select(F.col("id").alias("doc_id"), F.concat(F.lit("word <|endoftext|> number "), "id").alias("text"))
+    many, one = (packing.pack(t, content).groupBy("doc_id").agg(F.sum("length").alias("n")) for t in (table, table.coalesce(1)))
+    assert sorted(many.collect()) == sorted(one.collect())
+
+
 def test_cuts_are_the_cheapest():
     def brute(at, penalty, window):
         """Least cost over all cuts, the open rest free."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ class WordTokens:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take memory
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -139,6 +141,12 @@ class WordTokens:
         return self.ids[shift + np.arange(len(shift))], lengths
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The tokenizer of this Python worker, loaded once for all tasks that it runs: memory of discarded ones is not given back."""
+    return WordTokens(tokenizer_json)
+
+
 def best_cuts(ends: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
     """Cuts of a stream of ``ends[-1]`` tokens at some of the sorted boundaries ``ends``; the rest after the last cut fits one window.
 
@@ -201,7 +209,7 @@ def pack(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = word_tokens(shared.value)
         sequence = TaskContext.get().partitionId() << 33
         # The open rest of the stream: ids, and per document its key, length, and where its first id here lies in it.
         ids, keys, sizes, skipped, doc_at = np.zeros(0, np.uint32), pa.array([], pa.int64()), *(np.zeros(0, np.int64) for _ in range(3))

@@ -1,6 +1,7 @@
 """Repeated sheets, XML that goes on after its root, and the CSV round trip (rows are made up for the tests)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.operators import feed, shred
 from touchline.plans import exports
@@ -17,6 +18,23 @@ def test_repeated_sheets_count_once(spark, data_root):
     assert sheets.columns == raw.columns
 
 
+def test_all_cores_get_sheets_however_files_are_laid_out(spark, data_root, tmp_path):
+    """One row group can't be cut, so all but one of the scan's parts are empty; evenly filled files are left as they are."""
+    source = f"{data_root}/sf0.01"
+    read_table(spark, source, "match_records").repartition(8).write.parquet(f"{tmp_path}/match_records.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20000)
+    try:
+        assert read_table(spark, source, "match_records").rdd.getNumPartitions() > 8
+        sheets = read_matches(spark, source)
+        parts = [r["count"] for r in sheets.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(parts) == read_table(spark, source, "match_records").select("id").distinct().count()
+        assert max(parts) < sum(parts) / 2
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 2000000)
+        assert read_matches(spark, str(tmp_path)).rdd.getNumPartitions() == 8
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize(
     "cell, good",
     [

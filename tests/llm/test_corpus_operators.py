@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,6 +259,15 @@ def test_products_hold_all_passages(spark, texts, docs):
     assert np.allclose(latent_leaks.passage_products(docs.select("text"), idf, basis), expected @ basis, rtol=1e-3, atol=1e-3)
 
 
+def test_words_of_several_batches_are_gathered(monkeypatch):
+    batches = [pa.RecordBatch.from_arrays([pa.array(t)], ["text"]) for t in (["a b", None, "c"], ["", "b a"], ["c"])]
+    hashed = lambda text: words.shingle_hashes(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 1)[1].tolist()
+    (rows, hashes, n_rows), = latent_leaks._gathered_words(iter(batches))
+    assert (rows.tolist(), hashes.tolist(), n_rows) == ([0, 0, 2, 4, 4, 5], hashed(b"a b c b a c"), 6)
+    monkeypatch.setattr(latent_leaks, "PASSAGES_SUMMED", 4)
+    assert [(r.tolist(), n) for r, _, n in latent_leaks._gathered_words(iter(batches))] == [([0, 0, 2, 4, 4], 5), ([0], 1)]
+
+
 def test_languages_held_out(spark, docs):
     rng = random.Random(2)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))

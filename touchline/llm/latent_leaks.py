@@ -34,9 +34,10 @@ ITEMS_PER_SCAN = 20_000
 LEAST_COSINE = 0.35
 LEAST_COMMON = 0.6
 SHORT_ITEM = 8
-#: Entries of the table of cosines that a task holds at once, and words whose products it adds up at once.
+#: Entries of the table of cosines that a task holds at once.
 COSINES = 1 << 21
-WORDS_AT_ONCE = 1 << 15
+#: Half passages that a task gathers before it adds up their products by dimension.
+PASSAGES_SUMMED = 1 << 14
 #: Half passages whose words' rows of the latent space are held at once, so that they stay in the processor's cache.
 PASSAGES_AT_ONCE = 1 << 7
 RUN_WORDS = 4
@@ -69,7 +70,7 @@ def _idf(counts: np.ndarray) -> np.ndarray:
 def _weights(hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Dimension and signed weight of each word."""
     weight = idf[(hashes >> np.uint64(64 - len(idf).bit_length() + 1)).astype(np.int64)]
-    return (hashes % np.uint64(DIMENSIONS)).astype(np.int64), np.where(hashes & np.uint64(1 << 40), weight, -weight)
+    return (hashes & np.uint64(DIMENSIONS - 1)).astype(np.int64), np.where(hashes & np.uint64(1 << 40), weight, -weight)
 
 
 def _half_passages(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,21 +98,36 @@ def _half_vectors(hashes: np.ndarray, start: np.ndarray, idf: np.ndarray, space:
 def _add_products(total: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n_rows: int, idf: np.ndarray, basis: np.ndarray) -> None:
     """Add x x' basis for every half passage x, scaled to length one."""
     start, _ = _half_passages(rows, n_rows)
-    passage = np.repeat(np.arange(len(start)), np.diff(start, append=len(rows)))
+    passage = np.repeat(np.arange(len(start), dtype=np.int32), np.diff(start, append=len(rows)))
     slot, weight = _weights(hashes, idf)
     plain = np.bincount(passage, weight * weight, len(start))
-    square = plain.copy()
-    for k in range(1, HALF_PASSAGE):
-        same = np.flatnonzero((slot[k:] == slot[:-k]) & (passage[k:] == passage[:-k]))
-        np.add.at(square, passage[same], 2.0 * weight[same] * weight[same + k])
-    scale = np.where(square > 1e-6 * plain, 1 / np.maximum(square, 1e-12), 0).astype(np.float32)
-    vectors = _half_vectors(hashes, start, idf, basis) * scale[:, None]
     order = np.argsort(slot.astype(np.uint16), kind="stable")
     slot, passage, weight = slot[order], passage[order], weight[order]
-    for at in range(0, len(order), WORDS_AT_ONCE):
-        first = at + np.flatnonzero(np.diff(slot[at : at + WORDS_AT_ONCE], prepend=-1))
-        for k, begin, end in zip(slot[first].tolist(), first.tolist(), [*first[1:].tolist(), min(at + WORDS_AT_ONCE, len(order))]):
-            total[k] += weight[begin:end] @ vectors.take(passage[begin:end], axis=0)
+    # Words of a half passage that share a dimension now stand side by side and count as one.
+    first = np.flatnonzero((np.diff(slot, prepend=-1) != 0) | (np.diff(passage, prepend=-1) != 0))
+    slot, passage, weight = slot[first], passage[first], np.add.reduceat(weight, first)
+    square = np.bincount(passage, weight * weight, len(start))
+    vectors = _half_vectors(hashes, start, idf, basis)
+    vectors *= np.where(square > 1e-6 * plain, 1 / np.maximum(square, 1e-12), 0).astype(np.float32)[:, None]
+    begin = np.flatnonzero(np.diff(slot, prepend=-1))
+    for k, at, end in zip(slot[begin].tolist(), begin.tolist(), [*begin[1:].tolist(), len(slot)]):
+        total[k] += weight[at:end] @ vectors.take(passage[at:end], axis=0)
+
+
+def _gathered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Row and hash of every word of the first column, and the number of rows, for about ``PASSAGES_SUMMED`` half passages at a time."""
+    rows, hashes, n_rows, n_words = [], [], 0, 0
+    for batch in batches:
+        for _, _, data, offsets in words.column_blocks(batch.column(0), BLOCK_BYTES):
+            row, own = words.shingle_hashes(data, offsets, 1)
+            rows.append(row + n_rows)
+            hashes.append(own)
+            n_rows, n_words = n_rows + len(offsets) - 1, n_words + len(own)
+            if n_rows + n_words // HALF_PASSAGE >= PASSAGES_SUMMED:
+                yield np.concatenate(rows), np.concatenate(hashes), n_rows
+                rows, hashes, n_rows, n_words = [], [], 0, 0
+    if n_words:
+        yield np.concatenate(rows), np.concatenate(hashes), n_rows
 
 
 def passage_products(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -125,11 +141,9 @@ def passage_products(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, basis = shared.value
         total = np.zeros(basis.shape)
-        for batch in batches:
-            for _, _, data, offsets in words.column_blocks(batch.column(0), BLOCK_BYTES):
-                rows, hashes = words.shingle_hashes(data, offsets, 1)
-                if len(rows):
-                    _add_products(total, rows, hashes, len(offsets) - 1, idf, basis)
+        for rows, hashes, n_rows in _gathered_words(batches):
+            if len(rows):
+                _add_products(total, rows, hashes, n_rows, idf, basis)
         if total.any():
             parts = [total[k : k + PRODUCT_ROWS].astype(np.float32).tobytes() for k in range(0, DIMENSIONS, PRODUCT_ROWS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names)
@@ -167,7 +181,7 @@ def _run_codes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
+    return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-6)[:, None]
 
 
 def read_items(benchmark: pa.Table, idf: np.ndarray, space: np.ndarray) -> Items:
@@ -312,7 +326,7 @@ def _search(rows: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray) -
                 step = max(COSINES // len(items.ids), 1)
                 for at in range(0, len(whole), step):
                     cosine = _unit(whole[at : at + step]) @ items.vectors.T
-                    p, q = np.nonzero(cosine >= LEAST_COSINE)
+                    p, q = np.divmod(np.flatnonzero(cosine >= LEAST_COSINE), len(items.ids))
                     check(owner[at + p], q, start[at + p], cosine[p, q])
                 copies = [(begin, q) for begin, q in complete_copies(items, hashes) if best.get((first + int(row[begin]), q), (0, 0))[1] < 1]
                 if copies:

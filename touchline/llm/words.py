@@ -17,8 +17,6 @@ SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _powers: dict[str, np.ndarray] = {}
@@ -68,13 +66,14 @@ def column_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word of a block, and the number of words in each row."""
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
-    step = np.diff(inside)
+    inside = np.zeros(len(data) + 2, bool)
+    # Below 9 the difference wraps round to a large number.
+    np.logical_and(data != 0x20, data - np.uint8(0x09) > 4, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     borders = offsets[1:-1]
     borders = borders[(borders > 0) & (borders < len(data))]
-    cut = np.unique(borders[(inside[borders] == 1) & (inside[borders + 1] == 1)])
-    starts, ends = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+    cut = np.unique(borders[inside[borders] & inside[borders + 1]])
+    starts, ends = edges[::2], edges[1::2]
     if len(cut):
         starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
@@ -83,7 +82,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, A to Z counted as lower case; equal ranges hash alike in any block."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table("up", _BASE, len(data))[: len(data)], out=sums[1:])
+    codes = _BYTE_CODES.take(data)
+    codes *= _power_table("up", _BASE, len(data))[: len(data)]
+    np.cumsum(codes, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, len(data) + 1)[starts])
 
 
@@ -96,6 +97,8 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_W
     words = span_hashes(data, starts, ends)
     n_words = len(words)
     rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    if width == 1:
+        return rows, mix(words + np.uint64(1))
     last = np.cumsum(counts)
     after = np.repeat(last, counts) - np.arange(n_words)
     shingles = np.zeros(n_words, np.uint64)

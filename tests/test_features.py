@@ -171,3 +171,9 @@ def test_cells_are_not_parsed_again_by_readers_of_the_features(spark):
 def test_forecasts_read_goal_counts_only(spark):
     kept = spark.range(1).select(sc.goal_counts(F.create_map(F.lit("Home_goal_cum_1"), F.lit(1), F.lit("Home_card_cum_1"), F.lit(2))).alias("c")).first().c
     assert kept == {"Home_goal_cum_1": 1}
+
+
+def test_running_totals_are_computed_once(spark):
+    tagged = spark.createDataFrame([(1, "goal", 10, "Home"), (2, "foul", 95, "Away")], "game_id long, type string, elapsed int, Team_HA string")
+    plan = tl.long_counts(tl.game_grids(tagged, ["foul", "goal"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("aggregate(" in line for line in plan.splitlines()) == 1

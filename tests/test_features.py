@@ -177,3 +177,12 @@ def test_running_totals_are_computed_once(spark):
     tagged = spark.createDataFrame([(1, "goal", 10, "Home"), (2, "foul", 95, "Away")], "game_id long, type string, elapsed int, Team_HA string")
     plan = tl.long_counts(tl.game_grids(tagged, ["foul", "goal"]))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("aggregate(" in line for line in plan.splitlines()) == 1
+
+
+def test_one_minute_of_the_grid(spark):
+    rows = [(1, "goal", 10, "Home"), (1, "goal", 90, "Home"), (1, "foul", 89, "Away"), (2, "foul", 1, "Away")]
+    grids = tl.game_grids(spark.createDataFrame(rows, "game_id long, type string, elapsed int, Team_HA string"), ["foul", "goal"])
+    for minute in (1, 89, 90):
+        found = tl.long_counts(grids, minute=minute)
+        every = tl.long_counts(grids).filter(F.col("elapsed") == minute)
+        assert found.dtypes == every.dtypes and sorted(found.collect()) == sorted(every.collect()) and found.count() == 8

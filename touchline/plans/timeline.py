@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.operators import incidents as inc
 from touchline.operators import timeline as tl
 from touchline.operators import shred
-from touchline.schemas import EVENT_KEYS
+from touchline.schemas import EVENT_KEYS, MINUTES
 from touchline.session import new_run_dir
 from touchline.sources.tables import DEFAULT_LEAGUE, read_matches
 
@@ -65,14 +65,14 @@ def all_league_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.join(leagues, F.col("game_id") == F.col("_lg_id")).drop("_lg_id")
 
 
-def all_league_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_league_counts(spark: SparkSession, data_dir: str, minute: int | None = None) -> DataFrame:
     tagged = all_league_tagged(spark, data_dir).persist()
     per_league = tl.types_by_group(tagged, "league_id")
     if not per_league:
-        return tl.long_counts(tl.game_grids(tagged, [], ["league_id"]), ["league_id"])
+        return tl.long_counts(tl.game_grids(tagged, [], ["league_id"]), ["league_id"], minute)
     league_types = F.create_map(*[x for lg, ts in sorted(per_league.items()) for x in (F.lit(lg), tl.literal_types(ts))])
     grids = tl.game_grids(tagged, F.element_at(league_types, F.col("league_id")), ["league_id"])
-    return tl.long_counts(grids, ["league_id"])
+    return tl.long_counts(grids, ["league_id"], minute)
 
 
 def all_league_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def all_league_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of each type credited to each team per season over every league's grid."""
-    counts = all_league_counts(spark, data_dir).filter(F.col("elapsed") == 90)
+    counts = all_league_counts(spark, data_dir, MINUTES)
     matches = read_matches(spark, data_dir, columns=["season"] + TEAM_COLUMNS)
     side_team = F.when(F.col("Team_HA") == "Home", F.col("home_team_api_id")).otherwise(F.col("away_team_api_id"))
     joined = counts.join(matches, counts["game_id"] == matches["id"]).select(
